@@ -103,3 +103,35 @@ def vehicle_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
                  .select(lower_hex(F.col("_id")).alias("id"), _tidy_plate("licensePlate").alias("plate")))
     edges = doc_side.unionByName(feed_side)
     return connected_ids(edges.select("id"), edges)
+
+
+# Reference SQL (DuckDB, over the tables registered as views).
+DOCUMENTS_PER_MAKE_SQL = "SELECT make, count(*) AS count FROM car_docs GROUP BY make"
+
+DOCUMENTS_PER_CREATION_MONTH_SQL = """
+SELECT CAST(date_trunc('month', make_timestamp(CAST(('0x' || substr(_id.oid, 1, 8)) AS BIGINT) * 1000000)) AS DATE)
+         AS month,
+       count(*) AS docs
+FROM car_docs WHERE regexp_full_match(_id.oid, '[0-9a-fA-F]{24}') GROUP BY 1
+"""
+
+SHARED_PLATES_SQL = """
+SELECT licensePlate, count(*) AS docs, list_sort(list(_id.oid)) AS oids FROM car_docs
+WHERE licensePlate IS NOT NULL GROUP BY licensePlate HAVING count(*) >= 2
+"""
+
+CONTENT_COPIES_SQL = """
+SELECT _id.oid AS oid, min(_id.oid) OVER w AS first_oid, count(*) OVER w AS group_size FROM car_docs
+WINDOW w AS (PARTITION BY licensePlate, make, model, year)
+QUALIFY count(*) OVER w >= 2
+"""
+
+FIRST_TWENTY_BY_ID_SQL = """
+SELECT _id.oid AS oid, licensePlate, make, model, year FROM car_docs ORDER BY oid LIMIT 20
+"""
+
+FLAT_DOCUMENTS_SQL = "SELECT _id.oid AS _id, licensePlate, make, model, year FROM car_docs"
+
+FLAT_DOCUMENTS_MAKE_LAST_SQL = "SELECT _id.oid AS _id, licensePlate, model, year, make FROM car_docs"
+
+VEHICLE_FIELDS_SQL = "SELECT licensePlate, make, model, year FROM car_docs"

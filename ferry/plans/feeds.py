@@ -9,6 +9,7 @@ from ferry.endpoints import collection_files, topic_files
 from ferry.operators import records, validation
 from ferry.operators.common import RECORD_COLUMNS
 from ferry.plans import jobs
+from ferry.plans.sqltext import doc_json_sql, record_json_sql
 from ferry.plans.tables import flat_docs, feed_rows
 from ferry.session import scratch_path, stage
 from ferry.sinks.files import csv_write
@@ -101,3 +102,80 @@ def feed_collection_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the feeds confirm, contradict or lack, and which feed ids are new."""
     from ferry.operators.collection import feed_diff
     return feed_diff(feed_rows(spark, folder), flat_docs(spark, folder))
+
+
+# Reference SQL (DuckDB, over the tables registered as views).
+_REC = "_id, licensePlate, make, model, year"
+
+RECORD_COUNTS_SQL = f"SELECT {_REC}, count(*) AS count FROM car_files GROUP BY ALL"
+
+DISTINCT_RECORDS_SQL = f"SELECT DISTINCT {_REC} FROM car_files"
+
+REPEATED_RECORDS_SQL = f"SELECT {_REC}, count(*) AS count FROM car_files GROUP BY ALL HAVING count(*) > 1"
+
+RECORDS_IN_ALL_FILES_SQL = f"""
+SELECT {_REC} FROM car_files GROUP BY ALL
+HAVING count(DISTINCT source_file) = (SELECT count(DISTINCT source_file) FROM car_files)
+"""
+
+RECORDS_IN_TWO_FILES_SQL = f"""
+SELECT {_REC}, count(DISTINCT source_file) AS files, count(*) AS rows FROM car_files GROUP BY ALL
+HAVING count(DISTINCT source_file) >= 2
+"""
+
+RECORDS_SEEN_THREE_TIMES_SQL = f"""
+SELECT {_REC}, {record_json_sql(RECORD_COLUMNS)} AS value
+FROM (SELECT {_REC}, count(*) AS n FROM car_files GROUP BY ALL) WHERE n = 3
+"""
+
+RECORDS_ROUTED_BY_COUNT_SQL = f"""
+SELECT {_REC}, CASE WHEN n = 3 THEN 'common' ELSE 'other' END AS route,
+       CASE WHEN n <> 3 THEN {record_json_sql(RECORD_COLUMNS)} END AS value
+FROM (SELECT {_REC}, count(*) AS n FROM car_files GROUP BY ALL)
+"""
+
+ALL_FEED_RECORDS_SQL = f"SELECT {_REC} FROM car_files"
+
+FEED_RECORD_MESSAGES_SQL = f"SELECT {record_json_sql(RECORD_COLUMNS)} AS value FROM car_files"
+
+FEED_ROW_MESSAGES_SQL = f"SELECT {record_json_sql(['source_file'] + RECORD_COLUMNS)} AS value FROM car_files"
+
+FEED_ROWS_WITH_INT_YEAR_SQL = """
+SELECT source_file, _id, licensePlate, make, model,
+       CASE WHEN regexp_full_match(trim(year), '[+-]?[0-9]+') THEN TRY_CAST(trim(year) AS INTEGER) END AS year
+FROM car_files
+"""
+
+FEED_ROW_CHECK_SQL = """
+SELECT source_file, _id, licensePlate, make, model, year, reason IS NULL AS valid, reason FROM (
+  SELECT *, CASE WHEN _id IS NULL OR NOT regexp_full_match(_id, '[0-9a-fA-F]{24}') THEN 'bad_id'
+                 WHEN year IS NOT NULL AND NOT (regexp_full_match(trim(year), '[+-]?[0-9]+')
+                      AND TRY_CAST(trim(year) AS INTEGER) IS NOT NULL) THEN 'bad_year' END AS reason
+  FROM car_files)
+"""
+
+FEED_FILE_PROFILE_SQL = f"""
+WITH f AS (SELECT source_file, {_REC}, count(*) AS n FROM car_files GROUP BY ALL)
+SELECT source_file, sum(n) AS rows, count(*) AS distinct_records, sum(n) - count(*) AS repeated_rows,
+       coalesce(sum(n) FILTER (WHERE _id IS NULL OR licensePlate IS NULL OR make IS NULL OR model IS NULL
+                               OR year IS NULL), 0) AS null_fields,
+       coalesce(sum(n) FILTER (WHERE _id IS NULL OR _id NOT IN (SELECT _id.oid FROM car_docs)), 0) AS unknown_ids
+FROM f GROUP BY source_file
+"""
+
+FEED_AGAINST_COLLECTION_SQL = """
+WITH f AS (SELECT translate(_id, 'ABCDEF', 'abcdef') AS id, licensePlate, make, model, year
+           FROM car_files WHERE _id IS NOT NULL),
+     d AS (SELECT translate(_id.oid, 'ABCDEF', 'abcdef') AS id, licensePlate, make, model,
+                  CAST(year AS VARCHAR) AS year FROM car_docs),
+     j AS (SELECT f.id, (f.licensePlate IS NOT DISTINCT FROM d.licensePlate AND f.make IS NOT DISTINCT FROM d.make
+                         AND f.model IS NOT DISTINCT FROM d.model AND f.year IS NOT DISTINCT FROM d.year) AS agree,
+                  d.id IS NOT NULL AS has_doc
+           FROM f LEFT JOIN d ON f.id = d.id),
+     fa AS (SELECT id, count(*) AS n, bool_and(agree) AS all_agree FROM j GROUP BY id)
+SELECT coalesce(fa.id, d.id) AS id,
+       CASE WHEN d.id IS NULL THEN 'new' WHEN fa.id IS NULL THEN 'absent'
+            WHEN fa.all_agree THEN 'same' ELSE 'changed' END AS status,
+       coalesce(fa.n, 0) AS feed_rows
+FROM fa FULL OUTER JOIN d ON fa.id = d.id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ferry.endpoints import collection_files, topic_files
 from ferry.operators import reconcile, validation
 from ferry.plans import jobs
+from ferry.plans.sqltext import doc_json_sql, record_json_sql
 from ferry.plans.tables import docs, key_rows
 from ferry.session import scratch_path, stage
 from ferry.sinks.files import csv_write
@@ -75,3 +76,82 @@ def copy_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "copy-csv")
     jobs.copy_csv(spark, key_rows(spark, folder), out, cols=["_id"])
     return csv_scan(spark, out, schema="_id string", **LOSSLESS_CSV_READ)
+
+
+# Reference SQL (DuckDB, over the tables registered as views).
+KEYS_WITH_DOCUMENT_FIELDS_SQL = """
+SELECT k._id AS key_id, k.list_file, d._id.oid AS oid, d.licensePlate, d.make, d.model, d.year
+FROM lookup_keys k LEFT JOIN car_docs d ON k._id = d._id.oid
+"""
+
+DOCUMENTS_NAMED_ONCE_SQL = """
+SELECT _id.oid AS oid, licensePlate, make, model, year FROM car_docs
+WHERE _id.oid IN (SELECT _id FROM lookup_keys WHERE _id IS NOT NULL)
+"""
+
+KEY_AND_DOCUMENT_STATUS_SQL = """
+WITH k AS (SELECT _id AS id, count(*) AS n FROM lookup_keys WHERE _id IS NOT NULL GROUP BY _id),
+     d AS (SELECT _id.oid AS id FROM car_docs)
+SELECT coalesce(k.id, d.id) AS id,
+       CASE WHEN k.id IS NULL THEN 'unlisted' WHEN d.id IS NULL THEN 'missing' ELSE 'matched' END AS status,
+       coalesce(k.n, 0) AS times_listed
+FROM k FULL OUTER JOIN d ON k.id = d.id
+"""
+
+KEY_FORM_CHECK_SQL = """
+SELECT list_file, _id AS key_id, reason IS NULL AS valid, reason FROM (
+  SELECT *, CASE WHEN _id IS NULL THEN 'null' WHEN length(_id) <> 24 THEN 'length'
+                 WHEN NOT regexp_full_match(_id, '[0-9a-fA-F]{24}') THEN 'not_hex' END AS reason
+  FROM lookup_keys)
+"""
+
+TIDIED_KEY_ROUTES_SQL = r"""
+WITH t AS (SELECT list_file, _id AS key_id,
+                  translate(regexp_replace(_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 'ABCDEF', 'abcdef') AS norm_id
+           FROM lookup_keys),
+     d AS (SELECT _id.oid AS oid FROM car_docs)
+SELECT t.list_file, t.key_id, t.norm_id,
+       CASE WHEN t.norm_id IS NULL OR NOT regexp_full_match(t.norm_id, '[0-9a-f]{24}') THEN 'invalid'
+            WHEN d.oid IS NOT NULL THEN 'matched' ELSE 'missing' END AS route,
+       d.oid
+FROM t LEFT JOIN d ON t.norm_id = d.oid
+"""
+
+KEY_FILE_PROFILE_SQL = """
+SELECT list_file, count(*) AS rows,
+       count(*) FILTER (WHERE _id IS NULL) AS null_keys,
+       count(DISTINCT _id) AS distinct_keys,
+       count(*) - count(*) FILTER (WHERE _id IS NULL) - count(DISTINCT _id) AS repeated_rows,
+       count(*) FILTER (WHERE _id IS NOT NULL AND NOT regexp_full_match(_id, '[0-9a-fA-F]{24}')) AS malformed,
+       count(*) FILTER (WHERE d.oid IS NOT NULL) AS matched_rows,
+       count(*) FILTER (WHERE d.oid IS NULL) AS missing_rows
+FROM lookup_keys k LEFT JOIN (SELECT _id.oid AS oid FROM car_docs) d ON k._id = d.oid
+GROUP BY list_file
+"""
+
+KEYS_LISTED_TWICE_SQL = """
+SELECT _id AS key_id, count(*) AS times, count(DISTINCT list_file) AS lists
+FROM lookup_keys WHERE _id IS NOT NULL GROUP BY _id HAVING count(*) >= 2
+"""
+
+LISTED_DOCUMENTS_PER_MAKE_SQL = """
+SELECT make, count(*) AS docs, count(*) FILTER (WHERE listed) AS listed, count(*) FILTER (WHERE NOT listed) AS unlisted
+FROM (SELECT make, _id.oid IN (SELECT _id FROM lookup_keys WHERE _id IS NOT NULL) AS listed FROM car_docs)
+GROUP BY make
+"""
+
+KEY_ROUTES_SQL = f"""
+SELECT CASE WHEN d._id IS NOT NULL THEN 'matched' ELSE 'missing' END AS route, k._id AS key_id,
+       CASE WHEN d._id IS NOT NULL THEN {doc_json_sql('d')} END AS value
+FROM lookup_keys k LEFT JOIN car_docs d ON k._id = d._id.oid
+"""
+
+DOCUMENT_ROUTES_SQL = f"""
+SELECT 'matched' AS route, d._id.oid AS oid, {doc_json_sql('d')} AS value
+FROM lookup_keys k JOIN car_docs d ON k._id = d._id.oid
+UNION ALL
+SELECT 'unlisted', d._id.oid, {doc_json_sql('d')} FROM car_docs d
+WHERE d._id.oid NOT IN (SELECT _id FROM lookup_keys WHERE _id IS NOT NULL)
+"""
+
+KEY_COLUMN_SQL = "SELECT _id FROM lookup_keys"

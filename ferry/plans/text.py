@@ -47,3 +47,39 @@ def line_stats_per_file(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the number of distinct tokens."""
     return words.approx_distinct_words(text_lines(spark, folder))
+
+
+# Reference SQL (DuckDB, over the tables registered as views).
+TOKEN_COUNTS_SQL = """
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word
+"""
+
+TOKEN_COUNTS_PER_FILE_SQL = """
+SELECT file_name, word, count(*) AS count
+FROM (SELECT file_name, unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY ALL
+"""
+
+FILES_PER_TOKEN_SQL = """
+SELECT word, count(DISTINCT file_name) AS files
+FROM (SELECT file_name, unnest(string_split(value, ' ')) AS word FROM text_lines) WHERE word <> '' GROUP BY word
+"""
+
+TOP_TWENTY_TOKENS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count FROM (
+  SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY word)
+ORDER BY rank LIMIT 20
+"""
+
+LINE_STATS_SQL = r"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE regexp_full_match(value, '[ \t]*')) AS blank_lines,
+       sum(length(value) - length(replace(value, ' ', '')) + 1) AS tokens,
+       sum(length(value)) AS chars, CAST(max(length(value)) AS INTEGER) AS max_line_chars
+FROM text_lines GROUP BY file_name
+"""
+
+FOLDED_WORD_COUNTS_SQL = r"""
+SELECT lower(word) AS word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(value, '[ \t\n\r\x0B\f]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY 1
+"""

@@ -109,3 +109,50 @@ def topic_collection_drift(spark: SparkSession, folder: str) -> DataFrame:
     parsed = messages.parse_messages(topic_messages(spark, folder)).drop("__doc")
     latest = messages.latest_ok_per_key(parsed)
     return coll.field_drift(latest, flat_docs(spark, folder))
+
+
+# Reference SQL (DuckDB, over the tables registered as views; timestamps in UTC).
+NEWEST_PER_KEY_SQL = """
+SELECT topic, decode(key) AS key_text, "partition", "offset", "timestamp", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM topic_messages WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+FIRST_COPIES_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp", copies FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY topic, key, value) AS copies
+  FROM topic_messages WINDOW w AS (PARTITION BY topic, key, value ORDER BY "timestamp", "partition", "offset"))
+WHERE rn = 1
+"""
+
+PARTITION_REPORT_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestamp",
+       epoch_us(prev_max) - epoch_us("timestamp") AS lateness_us FROM (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM topic_messages)
+WHERE "timestamp" < prev_max
+"""
+
+TOP_TEN_KEYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, key_text) AS INTEGER) AS rank, key_text, messages,
+       messages / (SELECT count(*) FROM topic_messages) AS share
+FROM (SELECT decode(key) AS key_text, count(*) AS messages FROM topic_messages WHERE key IS NOT NULL GROUP BY key)
+ORDER BY rank LIMIT 10
+"""
+
+HOURLY_COUNTS_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS hour_start, count(*) AS messages, count(DISTINCT key) AS keys
+FROM topic_messages GROUP BY ALL
+"""
+
+DISTINCT_MESSAGES_SQL = "SELECT DISTINCT topic, key, value FROM topic_messages"
