@@ -26,45 +26,43 @@ def _field_type(v, path: str):
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
-def _year(v):
-    kind = _field_type(v, "$.year")
-    as_text = F.try_variant_get(v, "$.year", "string")
-    return (F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(v, "$.year", "int"))
-            .when((kind == "STRING") & as_text.rlike(SIGNED_DIGITS), as_text.try_cast("int")))
-
-
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Decode and parse each message with the vehicle record schema.
 
     Adds ``key_text``, ``status`` ('ok', 'deleted', 'bad_utf8', 'bad_json') and,
     for 'ok' rows, ``oid``, ``licensePlate``, ``make``, ``model`` and ``year``. A
     record is 'ok' when it is one JSON object whose ``_id`` is a string or an object
-    with a string ``oid``. Other JSON types in text fields come back as their
-    compact JSON text; ``year`` is a JSON integer or a text of sign and digits
-    within 32 bits. Also keeps the parsed VARIANT as ``__doc`` for callers that
-    inspect the payload shape; drop it before writing.
+    with a string ``oid`` (arrays and scalars have no ``_id``). Other JSON types in
+    text fields come back as their compact JSON text; ``year`` is a JSON integer
+    or a text of sign and digits within 32 bits. Also keeps the parsed VARIANT as
+    ``__doc`` for callers that inspect the payload shape; drop it before writing.
+
+    The VARIANT is parsed once per message and each type probe is computed once,
+    in its own projection, before the fields are read from it.
     """
     value = F.col("value")
-    text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    doc = F.try_parse_json(text)
-    df = messages.withColumn("key_text", F.col("key").cast("string")).withColumn("__doc", doc)
+    valid = F.is_valid_utf8(value)
+    df = (messages.withColumn("key_text", F.col("key").cast("string"))
+          .withColumn("__doc", F.try_parse_json(F.when(valid, value.cast("string")))))
     v = F.col("__doc")
-    id_kind = _field_type(v, "$._id")
-    oid_kind = _field_type(v, "$._id.oid")
-    is_object = F.schema_of_variant(v).startswith("OBJECT<") | (F.schema_of_variant(v) == "OBJECT")
-    oid = (F.when(id_kind == "STRING", F.try_variant_get(v, "$._id", "string"))
-           .when(id_kind.startswith("OBJECT") & (oid_kind == "STRING"),
+    df = df.withColumn("__idk", _field_type(v, "$._id"))
+    oid = (F.when(F.col("__idk") == "STRING", F.try_variant_get(v, "$._id", "string"))
+           .when(F.col("__idk").startswith("OBJECT") & (_field_type(v, "$._id.oid") == "STRING"),
                  F.try_variant_get(v, "$._id.oid", "string")))
+    df = df.withColumn("__oid", oid).withColumn("__yk", _field_type(v, "$.year"))
     status = (F.when(value.isNull(), "deleted")
-              .when(~F.is_valid_utf8(value), "bad_utf8")
-              .when(v.isNull() | ~is_object | oid.isNull(), "bad_json")
+              .when(~valid, "bad_utf8")
+              .when(F.col("__oid").isNull(), "bad_json")
               .otherwise("ok"))
-    ok = F.col("status") == "ok"
     df = df.withColumn("status", status)
-    fields = [F.when(ok, oid).alias("oid")]
+    ok = F.col("status") == "ok"
+    year_text = F.try_variant_get(v, "$.year", "string")
+    year = (F.when(F.col("__yk").isin(*INTEGER_TYPES), F.try_variant_get(v, "$.year", "int"))
+            .when((F.col("__yk") == "STRING") & year_text.rlike(SIGNED_DIGITS), year_text.try_cast("int")))
+    fields = [F.when(ok, F.col("__oid")).alias("oid")]
     fields += [F.when(ok, F.try_variant_get(v, f"$.{c}", "string")).alias(c) for c in VEHICLE_FIELDS[:3]]
-    fields.append(F.when(ok, _year(v)).alias("year"))
-    return df.select(*[c for c in messages.columns], "key_text", "status", *fields, "__doc")
+    fields.append(F.when(ok, year).alias("year"))
+    return df.select(*messages.columns, "key_text", "status", *fields, "__doc")
 
 
 def payload_shapes(parsed: DataFrame) -> DataFrame:
