@@ -22,16 +22,6 @@ def flat_documents(docs: DataFrame, id_col: str = "_id", oid_name: str = "oid")
                        *[q(c) for c in VEHICLE_FIELDS])
 
 
-def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row of ``df``.
-
-    The one-row side is broadcast, so ``df`` is not shuffled; its size is fixed
-    at one row whatever the input size.
-    """
-    one_row = F.broadcast(scalars.withColumn("__one", F.lit(1)))
-    return df.join(one_row, F.lit(1) == F.col("__one"), "inner").drop("__one")
-
-
 def check_free(df: DataFrame, *names: str) -> None:
     """Refuse helper column names that would clash with the caller's columns."""
     clash = [n for n in names if n in df.columns]

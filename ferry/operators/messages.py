@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.numbers import SIGNED_DIGITS
-from ferry.operators.common import VEHICLE_FIELDS, with_scalars
+from ferry.operators.common import VEHICLE_FIELDS
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 RECORD_FIELDS = ["_id"] + VEHICLE_FIELDS
@@ -165,16 +165,19 @@ def late_messages(messages: DataFrame, block: int = 1 << 20) -> DataFrame:
 
 def hot_keys(messages: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys carrying the most messages across topics, with their share of all
-    rows (null keys count in the total but are not ranked)."""
+    rows (null keys count in the total but are not ranked).
+
+    The total is one number, fetched with its own aggregation before the ranking
+    is planned; the top ``n`` are taken with a distributed take-ordered.
+    """
     counts = messages.where(F.col("key").isNotNull()).groupBy("key").agg(F.count(F.lit(1)).alias("messages"))
     order = [F.col("messages").desc(), F.col("key_text").asc()]
     top = (counts.select(F.col("key").cast("string").alias("key_text"), "messages")
            .orderBy(*order).limit(n))
-    total = messages.agg(F.count(F.lit(1)).alias("__total"))
-    ranked = with_scalars(top, total)
-    return ranked.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                         "key_text", "messages",
-                         (F.col("messages") / F.col("__total")).alias("share"))
+    total = messages.count()
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                      "key_text", "messages",
+                      (F.col("messages") / F.lit(float(total) if total else None)).alias("share"))
 
 
 def hour_start(ts_col: str = "timestamp"):

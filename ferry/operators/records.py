@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions.jsonenc import record_json
-from ferry.operators.common import check_free, q, with_scalars
+from ferry.operators.common import check_free, q
 
 
 def occurrence_counts(df: DataFrame, cols: list[str], count_col: str = "count") -> DataFrame:
@@ -71,8 +71,8 @@ def rows_in_every_file(df: DataFrame, cols: list[str], file_col: str) -> DataFra
     """Records present in every file of the table, however often inside a file."""
     total = df.agg(F.countDistinct(q(file_col)).alias("__all_files"))
     counted = records_in_files(df, cols, file_col)
-    return (with_scalars(counted, total)
-            .where(F.col("files") == F.col("__all_files"))
+    # The file total is one row, so broadcasting it is bounded whatever the input size.
+    return (counted.join(F.broadcast(total), F.col("files") == F.col("__all_files"), "inner")
             .select(*[q(c) for c in cols]))
 
 

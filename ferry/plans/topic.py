@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferry.endpoints import collection_files
+from ferry.functions.objectid import wrap_object_id
 from ferry.operators import collection as coll
 from ferry.operators import messages
 from ferry.operators.common import VEHICLE_FIELDS
 from ferry.plans.tables import flat_docs, topic_messages
 from ferry.session import scratch_path, stage
+from ferry.sinks.collection import write_collection
 from ferry.sinks.files import csv_write
+from ferry.sources.collection import read_collection
 from ferry.sources.files import LOSSLESS_CSV_READ, csv_scan
 
 PARSED_COLUMNS = ["topic", "partition", "offset", "key_text", "status", "oid"] + VEHICLE_FIELDS
@@ -100,8 +104,10 @@ def upsert_topic_into_collection(spark: SparkSession, folder: str) -> DataFrame:
     parsed.where(~F.col("candidate")).drop("candidate").write.parquet(f"{out}/quarantine")
     changes = messages.winning_changes(parsed.where("candidate"))
     merged = messages.apply_changes(flat_docs(spark, folder), changes)
-    merged.write.parquet(f"{out}/collection")
-    return spark.read.parquet(f"{out}/collection")
+    stored = merged.select(wrap_object_id("oid").alias("_id"), *VEHICLE_FIELDS)
+    write_collection(stored, collection_files(f"{out}/collection"))
+    back = read_collection(spark, collection_files(f"{out}/collection"))
+    return back.select(F.col("_id.oid").alias("oid"), *VEHICLE_FIELDS)
 
 
 def topic_collection_drift(spark: SparkSession, folder: str) -> DataFrame:

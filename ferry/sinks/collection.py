@@ -33,9 +33,10 @@ def write_collection(df: DataFrame, endpoint: Endpoint, mode: str | None = None)
 def upsert_by_key(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The stored table with every key present in ``updates`` replaced by its update.
 
-    ``updates`` must hold one row per key. Unchanged rows stream through a
-    left-anti join, so only the keys are shuffled against the updates.
+    ``updates`` must hold one row per key (a null key is one key). Unchanged rows
+    stream through a null-safe left-anti join, so only the keys are shuffled
+    against the updates.
     """
     kept = stored.join(updates.select(F.col(key).alias("__upd_key")),
-                       stored[key] == F.col("__upd_key"), "left_anti")
+                       stored[key].eqNullSafe(F.col("__upd_key")), "left_anti")
     return kept.unionByName(updates.select(*stored.columns))
