@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +42,12 @@ def infer_types(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per column with the narrowest type that holds all its non-null values:
     int, bigint, decimal(N,0), double, boolean, else string.
 
-    The columns are unpivoted into (column, value) pairs and classified in one
-    aggregation, so every value is looked at exactly once and nothing is sampled.
+    The columns are unpivoted into (column, value) pairs in one scan and
+    classified in one aggregation, so every value is looked at exactly once and
+    nothing is sampled.
     """
-    pairs = reduce(DataFrame.unionByName, [
-        df.select(F.lit(c).alias("column"), q(c).cast("string").alias("v")) for c in cols])
+    text = df.select(*[q(c).cast("string").alias(c) for c in cols])
+    pairs = text.unpivot([], cols, "column", "v")
     v = F.col("v")
     is_integer = v.rlike(SIGNED_DIGITS)
     digits = F.char_length(F.regexp_replace(F.regexp_replace(v, "^[+-]", ""), "^0+(?=[0-9])", ""))

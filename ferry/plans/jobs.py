@@ -136,13 +136,21 @@ def csv_to_collection(spark: SparkSession, source, collection: Endpoint, cols: l
     return docs
 
 
-def collection_to_csv(spark: SparkSession, docs, out_path: str, partition_by: list[str] | None = None) -> None:
-    """Export documents with the ObjectId flattened to its hex text."""
+def collection_to_csv(spark: SparkSession, docs, out_path: str, partition_by: list[str] | None = None,
+                      writers_per_value: int = 16, max_records_per_file: int = 1_000_000) -> None:
+    """Export documents with the ObjectId flattened to its hex text.
+
+    With ``partition_by`` each value gets its own sub-folder, written by at most
+    ``writers_per_value`` tasks, with files of at most ``max_records_per_file`` rows.
+    """
     d = _collection(spark, docs)
     flat = d.select(F.col("_id").getField("oid").cast("string").alias("_id"), *[q(c) for c in VEHICLE_FIELDS])
     if partition_by:
         flat = flat.select(*[c for c in flat.columns if c not in partition_by], *partition_by)
-    csv_write(flat, out_path, partition_by=partition_by)
+        csv_write(flat, out_path, partition_by=partition_by, writers_per_value=writers_per_value,
+                  maxRecordsPerFile=str(max_records_per_file))
+        return
+    csv_write(flat, out_path)
 
 
 def records_to_csv(records_df: DataFrame, out_path: str) -> None:
