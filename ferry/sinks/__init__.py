@@ -2,6 +2,7 @@
 
 from ferry.sinks.files import LOSSLESS_CSV_WRITE, csv_write
 from ferry.sinks.collection import upsert_by_key, write_collection
+from ferry.sinks.persist import persisted
 from ferry.sinks.topic import publish
 
-__all__ = ["LOSSLESS_CSV_WRITE", "csv_write", "upsert_by_key", "write_collection", "publish"]
+__all__ = ["LOSSLESS_CSV_WRITE", "csv_write", "upsert_by_key", "write_collection", "persisted", "publish"]

@@ -122,3 +122,17 @@ def test_normalized_keys_route_padded_and_upper_case(spark):
     docs = docs.withColumn("year", F.lit(None).cast("int"))
     got = [r.route for r in reconcile.normalized_routes(keys, docs).collect()]
     assert sorted(got) == ["invalid", "invalid", "matched", "matched", "missing"]
+
+
+def test_coalesced_and_persisted_writes(spark, tmp_path):
+    import glob
+
+    from ferry.sinks import persisted
+
+    df = spark.range(100).selectExpr("CAST(id AS STRING) AS v").repartition(4)
+    with persisted(df) as kept:
+        csv_write(kept, str(tmp_path / "one"), files=1, shuffle=False)
+        csv_write(kept, str(tmp_path / "two"), files=2)
+    assert len(glob.glob(str(tmp_path / "one" / "part-*"))) == 1
+    assert len(glob.glob(str(tmp_path / "two" / "part-*"))) == 2
+    assert csv_scan(spark, str(tmp_path / "one")).count() == 100
