@@ -5,7 +5,7 @@ by min-label propagation: every plate takes the smallest label among its ids,
 every id the smallest label among its plates, until no label changes. Each
 round is two aggregations over the deduplicated (id, plate) edges. Labels are
 written to the shared checkpoint folder every round, which cuts the lineage and
-lets a lost executor resume from the last round instead of the first.
+means a lost executor costs at most the recomputation of one round.
 """
 
 from __future__ import annotations
