@@ -38,6 +38,21 @@ def shared_values(docs_flat: DataFrame, col: str, oid_col: str = "oid") -> DataF
             .where(F.col("docs") >= 2))
 
 
+def spelling_variants(docs_flat: DataFrame, col: str = "make") -> DataFrame:
+    """Each distinct text of ``col`` with its tidy key (outer white space removed,
+    lower-cased), its documents, how many spellings share the key and their documents.
+
+    Both aggregations run over distinct values only, after the documents have been
+    counted map-side, so a value held by most documents costs nothing extra.
+    """
+    per = (docs_flat.groupBy(q(col)).agg(F.count(F.lit(1)).alias("docs"))
+           .withColumn(f"{col}_key", F.lower(F.regexp_replace(q(col), r"^\s+|\s+$", ""))))
+    keyed = (per.groupBy(F.col(f"{col}_key").alias("__key"))
+             .agg(F.count(F.lit(1)).alias("spellings"), F.sum("docs").alias("key_docs")))
+    joined = per.join(keyed, F.col(f"{col}_key").eqNullSafe(F.col("__key")), "inner")
+    return joined.select(q(col), f"{col}_key", "docs", "spellings", "key_docs")
+
+
 def content_copies(docs_flat: DataFrame, fields: list[str] = VEHICLE_FIELDS, oid_col: str = "oid") -> DataFrame:
     """Documents whose fields (nulls equal) repeat another document's under another id:
     ``oid``, ``first_oid`` (smallest id of the group) and ``group_size``.

@@ -26,6 +26,12 @@ def records_created_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return coll.created_per_month(flat_docs(spark, folder))
 
 
+def make_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Make texts that differ only in case or outer white space, grouped under one key,
+    so per-make reports can be read with the variants in view."""
+    return coll.spelling_variants(flat_docs(spark, folder), "make")
+
+
 def duplicate_plates(spark: SparkSession, folder: str) -> DataFrame:
     """Licence plates that two or more documents carry, with their ids."""
     return coll.shared_values(flat_docs(spark, folder), "licensePlate")
@@ -115,6 +121,14 @@ SELECT CAST(date_trunc('month', make_timestamp(CAST(('0x' || substr(_id.oid, 1,
 FROM car_docs WHERE regexp_full_match(_id.oid, '[0-9a-fA-F]{24}') GROUP BY 1
 """
 
+MAKE_SPELLINGS_SQL = r"""
+WITH per AS (SELECT make, lower(regexp_replace(make, '^\s+|\s+$', '', 'g')) AS make_key, count(*) AS docs
+             FROM car_docs GROUP BY make)
+SELECT make, make_key, docs, count(*) OVER (PARTITION BY make_key) AS spellings,
+       sum(docs) OVER (PARTITION BY make_key) AS key_docs
+FROM per
+"""
+
 SHARED_PLATES_SQL = """
 SELECT licensePlate, count(*) AS docs, list_sort(list(_id.oid)) AS oids FROM car_docs
 WHERE licensePlate IS NOT NULL GROUP BY licensePlate HAVING count(*) >= 2

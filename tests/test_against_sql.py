@@ -29,6 +29,7 @@ CASES = [
     (feeds.feed_collection_diff, feeds.FEED_AGAINST_COLLECTION_SQL),
     (collection.make_counts, collection.DOCUMENTS_PER_MAKE_SQL),
     (collection.records_created_per_month, collection.DOCUMENTS_PER_CREATION_MONTH_SQL),
+    (collection.make_spelling_variants, collection.MAKE_SPELLINGS_SQL),
     (collection.duplicate_plates, collection.SHARED_PLATES_SQL),
     (collection.content_duplicate_docs, collection.CONTENT_COPIES_SQL),
     (collection.preview_records, collection.FIRST_TWENTY_BY_ID_SQL),
