@@ -6,10 +6,11 @@ plain equi-join never matches null). Record ids are unique, so a join never
 multiplies a key row; a key listed n times yields n rows.
 
 Scale: a key list may repeat one hot id in a large share of its rows. Joins that
-must keep every key row are sort-merge joins whose key side adaptive execution
-splits when skewed (``spark.sql.adaptive.skewJoin.enabled``). Operators that only
-need to know whether a key exists first reduce the list to its distinct keys,
-which Spark combines map-side, so the hot id never reaches the join in bulk.
+must keep every key row go through ``skew.lookup_join``: the hottest keys meet a
+broadcast of their few documents and never shuffle, the rest take a sort-merge
+join that adaptive execution can still split. Operators that only need to know
+whether a key exists first reduce the list to its distinct keys, which Spark
+combines map-side, so the hot id never reaches the join in bulk.
 """
 
 from __future__ import annotations
@@ -20,10 +21,7 @@ from pyspark.sql import functions as F
 from ferry.functions.jsonenc import record_json
 from ferry.functions.objectid import is_object_id, normalize_object_id, wrap_object_id, LOWER_OBJECT_ID_PATTERN
 from ferry.operators.common import VEHICLE_FIELDS, flat_documents, q
-
-
-def _doc_json(docs_alias: str = "d"):
-    return record_json(F.col(f"{docs_alias}._id"), *[F.col(f"{docs_alias}.{c}") for c in VEHICLE_FIELDS])
+from ferry.operators.skew import lookup_join
 
 
 def distinct_keys(keys: DataFrame, key_col: str = "_id") -> DataFrame:
@@ -31,47 +29,49 @@ def distinct_keys(keys: DataFrame, key_col: str = "_id") -> DataFrame:
     return keys.select(q(key_col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
 
 
-def keys_left_outer(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
-    """Every key row with its document's fields, or nulls when no document has that id."""
-    flat = flat_documents(docs).alias("d")
-    k = keys.alias("k")
-    return k.join(flat, F.col(f"k.{key_col}") == F.col("d.oid"), "left_outer")
+def keys_left_outer(keys: DataFrame, docs: DataFrame, key_col: str = "_id", **skew) -> DataFrame:
+    """Every key row with its document's fields, or nulls when no document has that id.
+
+    Output: the key columns, then ``oid`` and the vehicle fields.
+    """
+    flat = flat_documents(docs)
+    return lookup_join(keys, flat, q(key_col), F.col("oid"), "left_outer", **skew)
 
 
-def route_keys(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
+def route_keys(keys: DataFrame, docs: DataFrame, key_col: str = "_id", **skew) -> DataFrame:
     """Each key row routed 'matched' (with the document as JSON) or 'missing' (value null).
 
     One left outer join gives both routes, so the inputs are read once.
     Output: ``route``, ``key_id``, ``value``.
     """
-    k = keys.select(q(key_col).alias("key_id")).alias("k")
-    d = docs.alias("d")
-    joined = k.join(d, F.col("k.key_id") == F.col("d._id.oid"), "left_outer")
-    found = F.col("d._id").isNotNull()
+    k = keys.select(q(key_col).alias("key_id"))
+    d = docs.select(F.col("_id").alias("__doc_id"), *[q(c).alias(f"__d_{c}") for c in VEHICLE_FIELDS])
+    joined = lookup_join(k, d, F.col("key_id"), F.col("__doc_id.oid"), "left_outer", **skew)
+    found = F.col("__doc_id").isNotNull()
+    value = record_json(F.col("__doc_id").alias("_id"), *[F.col(f"__d_{c}").alias(c) for c in VEHICLE_FIELDS])
     return joined.select(
         F.when(found, "matched").otherwise("missing").alias("route"),
-        F.col("k.key_id"),
-        F.when(found, _doc_json("d")).alias("value"),
+        "key_id",
+        F.when(found, value).alias("value"),
     )
 
 
-def route_documents(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
+def route_documents(keys: DataFrame, docs: DataFrame, key_col: str = "_id", **skew) -> DataFrame:
     """Documents against keys wrapped as ObjectIds: 'matched' once per naming key row,
     'unlisted' once per document that no key names. Output: ``route``, ``oid``, ``value``.
 
-    Matched rows come from an inner join on the wrapped id (skewed keys are
-    split by adaptive execution); unlisted documents from an anti join against
+    Matched rows come from an inner join on the wrapped id (hot keys meet a
+    broadcast of their documents); unlisted documents from an anti join against
     the distinct keys only.
     """
-    wrapped = keys.select(wrap_object_id(q(key_col)).alias("_id")).alias("k")
-    d = docs.alias("d")
-    matched = (wrapped.join(d, F.col("k._id.oid") == F.col("d._id.oid"), "inner")
-               .select(F.lit("matched").alias("route"), F.col("d._id.oid").alias("oid"),
-                       _doc_json("d").alias("value")))
+    wrapped = keys.select(wrap_object_id(q(key_col)).alias("__key_id"))
+    matched = (lookup_join(wrapped, docs, F.col("__key_id.oid"), F.col("_id.oid"), "inner", **skew)
+               .select(F.lit("matched").alias("route"), F.col("_id.oid").alias("oid"),
+                       record_json(*[q(c) for c in ["_id"] + VEHICLE_FIELDS]).alias("value")))
     listed = distinct_keys(keys, key_col)
-    unlisted = (docs.join(listed, docs["_id.oid"] == F.col("__key"), "left_anti").alias("d")
-                .select(F.lit("unlisted").alias("route"), F.col("d._id.oid").alias("oid"),
-                        _doc_json("d").alias("value")))
+    unlisted = (docs.join(listed, docs["_id.oid"] == F.col("__key"), "left_anti")
+                .select(F.lit("unlisted").alias("route"), F.col("_id.oid").alias("oid"),
+                        record_json(*[q(c) for c in ["_id"] + VEHICLE_FIELDS]).alias("value")))
     return matched.unionByName(unlisted)
 
 

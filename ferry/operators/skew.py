@@ -1,0 +1,47 @@
+"""Lookups against a table with one row per key, when the looking-up side is skewed.
+
+A key list may repeat one hot id in a large share of its rows. A plain
+sort-merge join sends all of those rows to one task. Here the hottest keys are
+found first (a map-side-combined count, of which at most ``max_hot`` keys are
+kept, so the set is bounded whatever the input size); rows with those keys are
+joined against a broadcast of just their partner rows, with no shuffle of the
+skewed side, and all other rows take the ordinary shuffled join. Adaptive
+execution still splits any remaining skewed partitions of the cold path.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 100_000
+MAX_HOT = 1_000
+
+
+def hot_values(df: DataFrame, key: Column, min_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+    """At most ``max_hot`` non-null key values that occur in at least ``min_rows`` rows,
+    most frequent first, as column ``__hot``."""
+    counts = df.select(key.alias("__hot")).where(F.col("__hot").isNotNull()).groupBy("__hot").agg(
+        F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") >= min_rows).orderBy(F.col("__n").desc()).limit(max_hot).select("__hot")
+
+
+def lookup_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, how: str = "left_outer",
+                min_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> DataFrame:
+    """``left`` joined to ``right`` on ``left_key == right_key`` (``inner`` or ``left_outer``).
+
+    ``right`` must hold at most one row per key, so a hot key's partner is one row
+    and broadcasting the partners of at most ``max_hot`` keys is bounded.
+    The result has ``left``'s columns, then ``right``'s.
+    """
+    if how not in ("inner", "left_outer"):
+        raise ValueError("lookup_join supports inner and left_outer joins")
+    lk = left.withColumn("__lk", left_key)
+    rk = right.withColumn("__rk", right_key)
+    hot = F.broadcast(hot_values(lk, F.col("__lk"), min_rows, max_hot))
+    left_hot = lk.join(hot, lk["__lk"] == hot["__hot"], "left_semi")
+    left_cold = lk.join(hot, lk["__lk"] == hot["__hot"], "left_anti")
+    right_hot = rk.join(hot, rk["__rk"] == hot["__hot"], "left_semi")
+    hot_part = left_hot.join(F.broadcast(right_hot), left_hot["__lk"] == right_hot["__rk"], how)
+    cold_part = left_cold.join(rk, left_cold["__lk"] == rk["__rk"], how)
+    return hot_part.unionByName(cold_part).drop("__lk", "__rk")

@@ -18,8 +18,8 @@ from ferry.sources.files import LOSSLESS_CSV_READ, csv_scan
 def keys_left_outer_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed key with its document's fields, or nulls when no document has it."""
     joined = reconcile.keys_left_outer(key_rows(spark, folder), docs(spark, folder))
-    return joined.select(F.col("k._id").alias("key_id"), F.col("k.list_file"), "d.oid",
-                         "d.licensePlate", "d.make", "d.model", "d.year")
+    return joined.select(F.col("_id").alias("key_id"), "list_file", "oid",
+                         "licensePlate", "make", "model", "year")
 
 
 def keys_matched_once(spark: SparkSession, folder: str) -> DataFrame:

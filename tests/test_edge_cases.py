@@ -136,3 +136,16 @@ def test_coalesced_and_persisted_writes(spark, tmp_path):
     assert len(glob.glob(str(tmp_path / "one" / "part-*"))) == 1
     assert len(glob.glob(str(tmp_path / "two" / "part-*"))) == 2
     assert csv_scan(spark, str(tmp_path / "one")).count() == 100
+
+
+def test_hot_key_path_gives_the_same_rows(spark, data_dir):
+    """With a tiny hot-key threshold most keys take the broadcast path; rows must not change."""
+    from collections import Counter
+
+    folder = f"{data_dir}/sf0.01"
+    keys = spark.read.parquet(f"{folder}/lookup_keys.parquet")
+    docs = spark.read.parquet(f"{folder}/car_docs.parquet")
+    for op in (reconcile.route_keys, reconcile.route_documents, reconcile.keys_left_outer):
+        plain = Counter(map(tuple, op(keys, docs).collect()))
+        split = Counter(map(tuple, op(keys, docs, min_rows=2, max_hot=50).collect()))
+        assert plain == split
