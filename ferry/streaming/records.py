@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import reconcile, words
 from ferry.operators.common import RECORD_COLUMNS, q
+from ferry.sinks.files import csv_write
 from ferry.streaming.batches import write_batch
 
 
@@ -37,22 +38,22 @@ def reconcile_keys(spark: SparkSession, keys_dir: str, schema, docs: DataFrame,
                    trigger: dict | None = None, csv_options: dict | None = None):
     """Reconcile key-list files as they arrive against a static collection.
 
-    Each micro-batch is routed by a stream-static left outer join, written once
-    to the ledger, and from there matched values are appended to the topic
-    folder and missing keys to the CSV folder, each under the batch id.
+    Each micro-batch of key rows is routed against the collection with the
+    batch lookup (hot keys of the batch meet a broadcast of their documents),
+    written once to the ledger, and from there matched values are appended to
+    the topic folder and missing keys to the CSV folder, each under the batch id.
     """
     keys = (spark.readStream.schema(schema).option("header", "true").options(**(csv_options or {}))
             .csv(keys_dir))
-    routed = reconcile.route_keys(keys, docs, key_col)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, ledger_path, batch_id)
+        write_batch(reconcile.route_keys(batch, docs, key_col), ledger_path, batch_id)
         settled = spark.read.parquet(f"{ledger_path}/batch_id={batch_id}")
         write_batch(settled.where(F.col("route") == "matched").select("value"), topic_path, batch_id)
-        write_batch(settled.where(F.col("route") == "missing").select(F.col("key_id").alias(key_col)),
-                    missing_path, batch_id, format="csv")
+        csv_write(settled.where(F.col("route") == "missing").select(F.col("key_id").alias(key_col)),
+                  f"{missing_path}/batch_id={batch_id}", mode="overwrite")
 
-    return (routed.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+    return (keys.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
