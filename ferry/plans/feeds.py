@@ -9,7 +9,7 @@ from ferry.endpoints import collection_files, topic_files
 from ferry.operators import records, validation
 from ferry.operators.common import RECORD_COLUMNS
 from ferry.plans import jobs
-from ferry.plans.sqltext import doc_json_sql, record_json_sql
+from ferry.plans.sqltext import record_json_sql
 from ferry.plans.tables import flat_docs, feed_rows
 from ferry.session import scratch_path, stage
 from ferry.sinks.files import csv_write

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ferry.endpoints import collection_files, topic_files
 from ferry.operators import reconcile, validation
 from ferry.plans import jobs
-from ferry.plans.sqltext import doc_json_sql, record_json_sql
+from ferry.plans.sqltext import doc_json_sql
 from ferry.plans.tables import docs, key_rows
 from ferry.session import scratch_path, stage
 from ferry.sinks.files import csv_write
