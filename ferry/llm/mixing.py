@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.text import count_words, documents
+from ferry.session import stage
 
 #: Weights that sources take in turn, ordered by code point with the null source last.
 WEIGHT_CYCLE = (3, 1, 2)
@@ -63,7 +64,8 @@ def plan_mix(docs: DataFrame, weights: tuple = WEIGHT_CYCLE, budget: float = 1.5
     own = ("size", "source_size", "target", "copies")
     sized = docs.drop(*own).withColumn("size", count_words(F.col("text")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, budget, most).withColumnRenamed("source", "__source")
+    # written first, so that Spark knows its size: a small table is broadcast and no text is shuffled
+    targets = stage(source_targets(sizes, weights, budget, most), "source-targets").withColumnRenamed("source", "__source")
     rate = F.col("target") / F.col("source_size")
     chance = seeded_unit(seed, F.col("doc_id"), F.col("text"))
     copies = F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")
