@@ -77,53 +77,75 @@ def anchor_runs(hashes: StringHashes, data: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: one row per anchor of each (node, body)."""
+    """For ``mapInArrow``: each anchor of a (node, body), and whether the text has it twice."""
     hashes = StringHashes()
     for batch in batches:
-        runs = [anchor_runs(hashes, np.frombuffer(body.as_buffer(), dtype=np.uint8)) for body in batch.column("body")]
-        if runs:
-            anchor, first, last = (np.concatenate(part) for part in zip(*runs))
-            nodes = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), [len(run[0]) for run in runs])
+        found = [np.unique(anchor_runs(hashes, np.frombuffer(body.as_buffer(), dtype=np.uint8))[0], return_counts=True)
+                 for body in batch.column("body")]
+        if found:
+            nodes = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(nodes), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
-                ["anchor", "node", "first", "last"])
+                [pa.array(np.concatenate([f[0] for f in found])), pa.array(nodes),
+                 pa.array(np.concatenate([f[1] for f in found]) > 1)], ["anchor", "node", "twice"])
 
 
 def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the bytes that hold all strings filed under each repeated anchor."""
+    """For ``mapInArrow``: the bytes that hold all strings filed under each repeated anchor.
+
+    Bytes that a text has several times are given once, with all their places.
+    """
+    hashes = StringHashes()
     for batch in batches:
         rows = []
-        for node, body, runs in zip(*[batch.column(c).to_pylist() for c in ("node", "body", "runs")]):
-            rows += [(run["anchor"], node, run["first"], body[run["first"]:run["last"] + SPAN]) for run in runs]
+        for node, body, repeated in zip(*[batch.column(c) for c in ("node", "body", "anchors")]):
+            data, places = body.as_py(), {}
+            anchor, first, last = anchor_runs(hashes, np.frombuffer(data, dtype=np.uint8))
+            use = np.isin(anchor, repeated.values.to_numpy())
+            for a, start, end in zip(anchor[use].tolist(), first[use].tolist(), last[use].tolist()):
+                places.setdefault((a, data[start:end + SPAN]), []).append(start)
+            rows += [(a, node.as_py(), starts, piece) for (a, piece), starts in places.items()]
         for at in range(0, len(rows), 20_000):
-            anchor, node, first, piece = zip(*rows[at:at + 20_000])
+            anchors, nodes, starts, pieces = zip(*rows[at:at + 20_000])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor, pa.int64()), pa.array(node, pa.int64()), pa.array(first, pa.int32()),
-                 pa.array(piece, pa.binary())], ["anchor", "node", "first", "piece"])
+                [pa.array(anchors, pa.int64()), pa.array(nodes, pa.int64()), pa.array(starts, pa.list_(pa.int32())),
+                 pa.array(pieces, pa.binary())], ["anchor", "node", "places", "piece"])
+
+
+def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of the given sizes laid end to end: each member's group and its place in it."""
+    group = np.repeat(np.arange(len(counts)), counts)
+    return group, np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def repeated_runs(hashes: StringHashes, table: pa.Table) -> pa.RecordBatch:
-    """The stretches of each piece whose 200-byte strings occur twice among the pieces."""
-    pieces = table.column("piece").to_pylist()
-    sizes = np.array([len(piece) for piece in pieces])
-    strings = sizes - SPAN + 1
-    found = hashes(np.frombuffer(b"".join(pieces), dtype=np.uint8), SPAN)
-    row = np.repeat(np.arange(len(pieces)), strings)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-    found = found[place + np.repeat(np.cumsum(sizes) - sizes, strings)]
+    """The stretches of the texts whose 200-byte strings occur twice among the pieces."""
+    coded = table.column("piece").combine_chunks().dictionary_encode()
+    code, pieces = coded.indices.to_numpy(), coded.dictionary
+    places = table.column("places").combine_chunks()
+    uses = places.value_lengths().to_numpy()
+    sizes = np.diff(np.frombuffer(pieces.buffers()[1], dtype=np.int32)[pieces.offset:pieces.offset + len(pieces) + 1])
+
+    # strings of pieces that occur once are compared; all strings of other pieces are repeated
+    piece, at = spread(sizes - SPAN + 1)
+    found = hashes(np.frombuffer(b"".join(pieces.to_pylist()), dtype=np.uint8), SPAN)
+    found = found[at + (np.cumsum(sizes) - sizes)[piece]]
     order = np.argsort(found, kind="stable")
     equal = found[order[1:]] == found[order[:-1]]
-    twice = np.zeros(len(found), dtype=bool)
+    twice = np.bincount(code, uses, len(pieces))[piece] > 1
     twice[order[1:][equal]] = twice[order[:-1][equal]] = True
-    row, place = row[twice], place[twice]
-    begins = np.ones(len(row), dtype=bool)
-    begins[1:] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
-    begin = np.flatnonzero(begins)
-    end = np.append(begin[1:], len(row))[:len(begin)] - 1
-    first = table.column("first").to_numpy()[row[begin]]
+    piece, at = piece[twice], at[twice]
+    begin = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1)])[:len(piece)])
+    end = np.append(begin[1:], len(piece))[:len(begin)] - 1
+
+    # every place of a piece gets the piece's stretches
+    stretches = np.bincount(piece[begin], minlength=len(pieces))
+    row, _ = spread(uses)
+    use, nth = spread(stretches[code[row]])
+    chosen = (np.cumsum(stretches) - stretches)[code[row[use]]] + nth
+    start = places.flatten().to_numpy()[use]
     return pa.RecordBatch.from_arrays(
-        [pa.array(table.column("node").to_numpy()[row[begin]]), pa.array((first + place[begin]).astype(np.int32)),
-         pa.array((first + place[end] + SPAN).astype(np.int32))], ["node", "start", "end"])
+        [pa.array(table.column("node").to_numpy()[row[use]]), pa.array((start + at[begin][chosen]).astype(np.int32)),
+         pa.array((start + at[end][chosen] + SPAN).astype(np.int32))], ["node", "start", "end"])
 
 
 def compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +190,14 @@ def remove_repeated_spans(docs: DataFrame, keys: list[str]) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     bodies = docs.select(*keys, F.xxhash64(body).alias("node"), body.alias("body"))
     texts = bodies.select("node", "body").where(F.octet_length("body") >= SPAN)
-    place = F.struct("node", "first")
     by_anchor = Window.partitionBy("anchor")
-    repeated = texts.mapInArrow(anchor_rows, "anchor long, node long, first int, last int").select(
-        "*", F.lag(place).over(by_anchor.orderBy("node", "first")).alias("previous"),
-        F.min(place).over(by_anchor).alias("low"), F.max(place).over(by_anchor).alias("high")).where(
-        (F.col("low") != F.col("high")) & ~F.col("previous").eqNullSafe(place))
-    spots = stage(repeated.groupBy("node").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs")),
-                  "repeated-anchors")
+    repeated = texts.mapInArrow(anchor_rows, "anchor long, node long, twice boolean").select(
+        "anchor", "node", F.lag("node").over(by_anchor.orderBy("node")).alias("previous"),
+        F.min("node").over(by_anchor).alias("low"), F.max("node").over(by_anchor).alias("high"),
+        F.max("twice").over(by_anchor).alias("twice")).where("(low != high or twice) and (previous is null or previous != node)")
+    spots = stage(repeated.groupBy("node").agg(F.collect_list("anchor").alias("anchors")), "repeated-anchors")
     pieces = texts.join(spots.select("node"), "node", "left_semi").dropDuplicates(["node"]).join(spots, "node").mapInArrow(
-        surroundings, "anchor long, node long, first int, piece binary")
+        surroundings, "anchor long, node long, places array<int>, piece binary")
     spans = stage(pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare_pieces, "node long, start int, end int").groupBy("node").agg(
         F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
