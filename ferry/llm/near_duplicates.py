@@ -10,8 +10,8 @@ the first one that two linked sets share. Passages common to many texts come las
 so they bring few unrelated texts together. Where hashing leaves a set with too few filled parts,
 it emits its single shingles as well, so no link is lost.
 
-Candidates are compared on their whole sets. Groups of copies are first joined to one member and
-to a neighbour; only members still in different groups are then compared pairwise.
+Candidates are compared on their whole sets. Texts that share a signature are first compared with
+one of them; only those still in different groups are then compared pairwise.
 
 Null texts and texts without words have an empty set and link with nothing. Repeated rows and equal
 texts are one node. Nodes are 64-bit hashes of the lower-cased text.
@@ -33,6 +33,7 @@ from ferry.session import stage
 
 SHINGLE = 5
 SLOTS = 1 << 16
+MARKS = 1 << 11
 _RANDOM = np.random.default_rng(20_240_229)
 #: A random odd value for each byte, white space 0, upper case as lower case.
 BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -137,12 +138,24 @@ def signature_rows(commonness: np.ndarray):
     return run
 
 
+def parity_marks(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of 2,048 marks, packed into longs.
+
+    Two sets differ in at least as many shingles as marks, so unlike sets show without their shingles.
+    """
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % MARKS, minlength=MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the whole shingle set of each node."""
+    """For ``mapInArrow``: the whole shingle set of each node, its size and its marks."""
     shingle = Shingler()
     for batch in batches:
-        sets = [shingle(text.as_buffer().to_pybytes()).view(np.int64) for text in batch.column("body")]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+        sets = [shingle(text.as_buffer().to_pybytes()) for text in batch.column("body")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array([len(s) for s in sets], pa.int32()),
+             pa.array([parity_marks(s) for s in sets], pa.list_(pa.int64())),
+             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "size", "marks", "shingles"])
 
 
 def text_node() -> Column:
@@ -151,13 +164,22 @@ def text_node() -> Column:
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs whose sets overlap by at least 80 % of their union."""
-    left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
+    """Those pairs whose sets overlap by at least 80 % of their union.
+
+    Such sets differ in a ninth of their summed sizes at most. Marks rule out most other pairs, so
+    few sets travel.
+    """
+    marks = sets.select("node", "size", "marks")
+    differing = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                            lambda total, n: total + n)
+    close = pairs.join(marks.toDF("a", "size_a", "marks_a"), "a").join(marks.toDF("b", "size_b", "marks_b"), "b").where(
+        differing * 9 <= F.col("size_a") + F.col("size_b")).select("a", "b")
+    whole = sets.select("node", "shingles")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - F.col("shared")
-    near = (F.size("set_a") * 5 >= F.size("set_b") * 4) & (F.size("set_b") * 5 >= F.size("set_a") * 4)
-    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b", "set_a", "set_b", shared.alias("shared")).where(
-        F.col("shared") * 100 >= union * 80).select("a", "b")
+    sizes = F.size("set_a") + F.size("set_b")
+    return close.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").select(
+        "a", "b", shared.alias("shared"), sizes.alias("sizes")).where(
+        F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * 80).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
@@ -186,11 +208,9 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
         "first != last and (previous is null or previous != node)"), "signature-groups")
     involved = groups.select("node").distinct()
     sets = stage(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
-        set_rows, "node long, shingles array<bigint>"), "shingle-sets")
+        set_rows, "node long, size int, marks array<bigint>, shingles array<bigint>"), "shingle-sets")
 
-    near = groups.where("previous is not null")
-    pairs = near.select(F.col("first").alias("a"), F.col("node").alias("b")).union(
-        near.select("previous", "node")).distinct()
+    pairs = groups.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = stage(linked_pairs(pairs, sets), "near-links")
     joined = connected_components(links)
 
