@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ferry.llm.text import ascii_lower, documents
 from ferry.operators.components import connected_components
@@ -89,7 +89,7 @@ def signatures(shingles: np.ndarray, commonness: np.ndarray) -> np.ndarray:
     bands = [own] if (size * 5 // 4).bit_length() == own else [own, own + 1]
     found = []
     for band in bands:
-        parts = np.uint64(max(2, (1 << band) * 2 // 5))
+        parts = np.uint64(max(2, (1 << band) * 4 // 5))
         part = mix(shingles, 1) % parts
         order = np.argsort(part, kind="stable")
         part, inside = part[order], shingles[order]
@@ -104,21 +104,23 @@ def signatures(shingles: np.ndarray, commonness: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace texts by the size of their sets; a last row lists slots that many shingles share."""
+    """Replace texts by the size and the marks of their sets; a last row lists slots that many shingles share."""
     shingle, slots, schema = Shingler(), np.zeros(SLOTS, dtype=np.int64), None
     for batch in batches:
-        sizes = []
+        sizes, marks = [], []
         for text in batch.column("body"):
             found = shingle(text.as_buffer().to_pybytes() if text.is_valid else b"")
             sizes.append(len(found))
+            marks.append(parity_marks(found))
             np.add.at(slots, (found % np.uint64(SLOTS)).astype(np.int64), 1)
         kept = batch.drop_columns(["body"])
-        out = pa.RecordBatch.from_arrays([*kept.columns, pa.array(sizes, pa.int64()), pa.nulls(len(sizes), pa.list_(pa.int32()))],
-                                         [*kept.schema.names, "n_shingles", "common"])
+        out = pa.RecordBatch.from_arrays([*kept.columns, pa.array(sizes, pa.int64()), pa.array(marks, pa.list_(pa.int64())),
+                                          pa.nulls(len(sizes), pa.list_(pa.int32()))],
+                                         [*kept.schema.names, "n_shingles", "marks", "common"])
         schema = out.schema
         yield out
     if schema is not None:
-        common = np.flatnonzero(slots > 4 * slots.mean() + 8).astype(np.int32)
+        common = np.flatnonzero(slots > 1.5 * slots.mean() + 8).astype(np.int32)
         last = [pa.nulls(1, field.type) for field in schema][:-1] + [pa.array([common], pa.list_(pa.int32()))]
         yield pa.RecordBatch.from_arrays(last, schema.names)
 
@@ -148,14 +150,12 @@ def parity_marks(shingles: np.ndarray) -> np.ndarray:
 
 
 def set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the whole shingle set of each node, its size and its marks."""
+    """For ``mapInArrow``: the whole shingle set of each node."""
     shingle = Shingler()
     for batch in batches:
         sets = [shingle(text.as_buffer().to_pybytes()) for text in batch.column("body")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.array([len(s) for s in sets], pa.int32()),
-             pa.array([parity_marks(s) for s in sets], pa.list_(pa.int64())),
-             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "size", "marks", "shingles"])
+            [batch.column("node"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
 
 def text_node() -> Column:
@@ -163,18 +163,20 @@ def text_node() -> Column:
     return F.xxhash64(ascii_lower(F.col("text")))
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def linked_pairs(pairs: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs whose sets overlap by at least 80 % of their union.
 
-    Such sets differ in a ninth of their summed sizes at most. Marks rule out most other pairs, so
-    few sets travel.
+    Such sets differ in a ninth of their summed sizes at most. Marks rule out most other pairs.
+    The nodes that remain are written first: where they are few, Spark knows it and picks out their
+    texts without shuffling the others.
     """
-    marks = sets.select("node", "size", "marks")
     differing = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                             lambda total, n: total + n)
-    close = pairs.join(marks.toDF("a", "size_a", "marks_a"), "a").join(marks.toDF("b", "size_b", "marks_b"), "b").where(
-        differing * 9 <= F.col("size_a") + F.col("size_b")).select("a", "b")
-    whole = sets.select("node", "shingles")
+    close = stage(pairs.join(marks.toDF("a", "size_a", "marks_a"), "a").join(marks.toDF("b", "size_b", "marks_b"), "b").where(
+        differing * 9 <= F.col("size_a") + F.col("size_b")).select("a", "b"), "close-pairs")
+    needed = stage(close.select("a").union(close.select("b")).distinct().toDF("node"), "close-nodes")
+    whole = stage(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
+        set_rows, "node long, shingles array<bigint>"), "shingle-sets")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     sizes = F.size("set_a") + F.size("set_b")
     return close.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").select(
@@ -191,12 +193,13 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     bodies = docs.select(*keys, text_node().alias("node"), F.col("text").cast("binary").alias("body"))
     # the last row of a task lists slots only, so every other column may be null
     schema = StructType([StructField(f.name, f.dataType) for f in bodies.drop("body").schema]).add(
-        "n_shingles", "long").add("common", ArrayType(IntegerType()))
+        "n_shingles", "long").add("marks", ArrayType(LongType())).add("common", ArrayType(IntegerType()))
     counted = stage(bodies.mapInArrow(shingle_counts, schema), "shingle-counts")
     commonness = np.zeros(SLOTS, dtype=np.int64)
     for slot, parts in counted.select(F.explode("common").alias("slot")).groupBy("slot").count().collect():
         commonness[slot] = parts
-    rows = counted.where("common is null").drop("common")
+    rows = counted.where("common is null").drop("common", "marks")
+    marks = counted.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), "marks").dropDuplicates(["node"])
 
     # texts that share a signature; a token's rows are only ids and may spill
     texts = bodies.where("body is not null").select("node", "body")
@@ -206,12 +209,8 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
         "token", "node", F.lag("node").over(by_token.orderBy("node")).alias("previous"),
         F.min("node").over(by_token).alias("first"), F.max("node").over(by_token).alias("last")).where(
         "first != last and (previous is null or previous != node)"), "signature-groups")
-    involved = groups.select("node").distinct()
-    sets = stage(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
-        set_rows, "node long, size int, marks array<bigint>, shingles array<bigint>"), "shingle-sets")
-
     pairs = groups.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stage(linked_pairs(pairs, sets), "near-links")
+    links = stage(linked_pairs(pairs, marks, texts), "near-links")
     joined = connected_components(links)
 
     # members of one signature group that are still apart
@@ -222,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     rest = apart.toDF("token", "a", "part_a").join(apart.toDF("token", "b", "part_b"), "token").where(
         "part_a < part_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(
         pairs, ["a", "b"], "left_anti")
-    found = connected_components(links.union(linked_pairs(rest, sets)))
+    found = connected_components(links.union(linked_pairs(rest, marks, texts)))
     return rows.join(found.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
 

@@ -58,8 +58,8 @@ def tree_rules(description: str) -> set[Rule]:
     rules, path = set(), []
     for line in description.splitlines():
         if found := CONDITION.search(line):
-            # the root's conditions are indented by three characters, each level by one more
-            del path[len(line) - len(line.lstrip()) - 3:]
+            # the root's conditions are indented by two characters, each level by one more
+            del path[len(line) - len(line.lstrip()) - 2:]
             path.append((int(found[2]), found[3], float(found[4])))
             rules.add(tuple(path))
     return rules

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ferry.llm.text import documents
-from ferry.session import scratch_path
+from ferry.session import scratch_path, stage
 
 BUCKET_BYTES = 24 << 20
 
@@ -76,11 +76,12 @@ def shard_corpus(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int
     scattered.mapInArrow(shuffle_bucket(seed, bucket_bytes), schema).write.parquet(path)
     written = spark.read.schema(schema).parquet(path)
 
-    # one row per bucket part: where it starts in the global order
+    # one row per bucket part: where it starts in the global order; written first, so that Spark
+    # knows its size and need not shuffle the texts again to join it
     parts = written.groupBy("bucket", "part").agg(F.count("*").alias("rows"))
-    starts = parts.select(
+    starts = stage(parts.select(
         "bucket", "part", (F.sum("rows").over(Window.orderBy("bucket", "part")) - F.col("rows")).alias("start"),
-        F.sum("rows").over(Window.partitionBy()).alias("total"))
+        F.sum("rows").over(Window.partitionBy()).alias("total")), "bucket-starts")
     position, each, longer = F.col("start") + F.col("slot"), F.expr(f"total div {shards}"), F.col("total") % shards
     # the first `longer` shards hold one record more
     head = longer * (each + 1)

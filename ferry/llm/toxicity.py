@@ -39,6 +39,7 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 SPACED_OUT = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
 INNER_MARKS = re.compile(r"[\W_]+")
 KNOWN_WORDS = 300_000
+WORDS_AT_ONCE = 20_000
 
 
 def plain_words(text: str | None) -> set[str]:
@@ -103,8 +104,12 @@ class ToxicityModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """The machine's decision value of each word; positive means toxic."""
-        who, slot, weight = subsequences(words)
-        return np.bincount(who, weight * self.table[slot], len(words)) + self.bias
+        scores = [np.zeros(0)]
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            who, slot, weight = subsequences(part)
+            scores.append(np.bincount(who, weight * self.table[slot], len(part)) + self.bias)
+        return np.concatenate(scores)
 
 
 def document_features(scores: np.ndarray) -> list[float]:
@@ -160,7 +165,7 @@ def fit_toxicity(texts: list[str], labels: list[int], landmarks: int = 300, roun
         return ToxicityModel(np.zeros(TABLE), -1.0, np.array([-1.0, 0, 0, 0, 0]))
     rng = np.random.default_rng(seed)
     ordinary = sorted(clean)
-    drawn = [ordinary[i] for i in rng.permutation(len(ordinary))[:20_000]]
+    drawn = [ordinary[i] for i in rng.permutation(len(ordinary))[:10_000]]
     frequent = [w for w, _ in clean.most_common(3_000)]
     spanning = list(dict.fromkeys(marked[:landmarks * 2 // 3] + drawn[:landmarks // 3]))
 
@@ -232,6 +237,6 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).withColumn(
         "held_out", F.coalesce(bucket_of(F.col("doc_id"), 3) == 1, F.lit(False)))
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
-    texts, marks = training_texts(docs.where("not held_out").select("doc_id", "text"), labels, 6_000, 10_000)
+    texts, marks = training_texts(docs.where("not held_out").select("doc_id", "text"), labels, 3_000, 8_000)
     return score_toxicity(docs, fit_toxicity(texts, marks), ["doc_id", "held_out"]).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
