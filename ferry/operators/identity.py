@@ -1,50 +1,25 @@
-"""Vehicle ids linked through shared licence plates.
-
-The ids and plates form a bipartite graph; its connected components are found
-by min-label propagation: every plate takes the smallest label among its ids,
-every id the smallest label among its plates, until no label changes. Each
-round is two aggregations over the deduplicated (id, plate) edges. Labels are
-written to the shared checkpoint folder every round, which cuts the lineage and
-means a lost executor costs at most the recomputation of one round.
-"""
+"""Vehicle ids linked through shared licence plates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.session import scratch_path
+from ferry.operators.components import connected_components
+from ferry.session import stage
 
 
-def connected_ids(ids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of ids linked by shared plates.
+def connected_ids(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """Groups of ids linked by shared plates, directly or through other ids.
 
-    ``ids`` has column ``id`` (all ids, linked or not); ``edges`` has ``id`` and
-    ``plate``. Returns ``id``, ``group_id`` (smallest id of its group) and
-    ``group_size``.
+    ``ids`` has column ``id`` (all ids, linked or not); ``edges`` has ``id`` and ``plate``.
+    Returns ``id``, ``group_id`` (smallest id of its group) and ``group_size``. Every id of a
+    plate is linked to the plate's smallest id, so a widely shared plate adds one link per id.
     """
-    spark = ids.sparkSession
-    base = scratch_path(spark, "identity")
-    e = edges.where(F.col("plate").isNotNull()).select("id", "plate").distinct()
-    e.write.parquet(f"{base}/edges")
-    e = spark.read.parquet(f"{base}/edges")
-    labels = ids.select("id").distinct().withColumn("label", F.col("id"))
-    labels.write.parquet(f"{base}/labels-0")
-    labels = spark.read.parquet(f"{base}/labels-0")
-    for step in range(1, max_rounds + 1):
-        plate_label = (e.join(labels, "id").groupBy("plate").agg(F.min("label").alias("plabel")))
-        offered = (e.join(plate_label, "plate").groupBy("id").agg(F.min("plabel").alias("offer")))
-        new = (labels.join(offered, "id", "left_outer")
-               .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.col("offer") < F.col("label")).alias("__changed")))
-        path = f"{base}/labels-{step}"
-        new.write.parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.where(F.col("__changed")).limit(1).count()
-        labels = new.drop("__changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+    shared = edges.where(F.col("plate").isNotNull()).select("id", "plate").distinct()
+    smallest = shared.groupBy("plate").agg(F.min("id").alias("smallest"))
+    groups = connected_components(shared.join(smallest, "plate").select("id", "smallest"))
+    labels = stage(ids.select("id").distinct().join(groups, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group_id")), "id-groups")
+    return labels.join(labels.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id").select(
+        "id", "group_id", "group_size")

@@ -76,8 +76,9 @@ def publish_common_rows(spark: SparkSession, feeds, topic: Endpoint, out_path: s
     written as a headed CSV folder. Returns the records with ``value``."""
     rows = _frame(spark, feeds, **(csv_options or {}))
     common = stage(records.record_messages(records.rows_with_count(rows, cols, n), cols), "common-rows")
-    publish(common.select("value"), topic)
+    # published last: a run that may not write its CSV folder adds no message
     csv_write(common.select(*[q(c) for c in cols]), out_path)
+    publish(common.select("value"), topic)
     return common
 
 
@@ -129,7 +130,10 @@ def csv_to_collection(spark: SparkSession, source, collection: Endpoint, cols: l
               .select("__k", wrap_object_id("__k").alias(id_col), *[F.col(f"__r.{c}").alias(c) for c in fields]))
     try:
         stored = read_collection(spark, collection).withColumn("__k", F.col(f"{id_col}.oid"))
-    except AnalysisException:
+    except AnalysisException as error:
+        # only a missing collection may be created anew; any other error leaves the stored one as it is
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     merged = latest if stored is None else upsert_by_key(stored, latest, "__k")
     write_collection(stage(merged.drop("__k"), "collection-merge"), collection, "overwrite")
