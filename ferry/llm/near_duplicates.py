@@ -33,7 +33,10 @@ from ferry.session import stage
 
 SHINGLE = 5
 SLOTS = 1 << 16
-MARKS = 1 << 11
+#: Signatures that a task packs at once.
+PACKED = 1 << 20
+#: Signatures compared in one task; the number of tasks grows with the corpus.
+PER_TASK = 1 << 22
 _RANDOM = np.random.default_rng(20_240_229)
 #: A random odd value for each byte, white space 0, upper case as lower case.
 BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -125,27 +128,85 @@ def shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(last, schema.names)
 
 
-def signature_rows(commonness: np.ndarray):
-    """A function for ``mapInArrow`` from (node, body) to one row per signature."""
+def packed_signatures(commonness: np.ndarray, buckets: int):
+    """A function for ``mapInArrow`` from (node, body) to signatures packed by ``bucket``.
+
+    One row holds many signatures: 4 bytes each beside their bucket, and 8 bytes for the node.
+    Unequal signatures that look the same this way only add candidates, which are compared anyway.
+    """
+
+    def pack(found: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+        tokens, owners = np.concatenate(found), np.concatenate(nodes)
+        bucket = (tokens >> np.uint64(32)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        bucket, tokens, owners = bucket[order], tokens[order].astype(np.uint32), owners[order]
+        cuts = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[np.append(0, cuts)].astype(np.int64)),
+             pa.array([part.tobytes() for part in np.split(tokens, cuts)], pa.binary()),
+             pa.array([part.tobytes() for part in np.split(owners, cuts)], pa.binary())], ["bucket", "tokens", "nodes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = Shingler()
+        shingle, found, nodes, held = Shingler(), [], [], 0
         for batch in batches:
-            nodes = batch.column("node").to_numpy(zero_copy_only=False)
-            found = [signatures(shingle(text.as_buffer().to_pybytes()), commonness) for text in batch.column("body")]
-            tokens = np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens.view(np.int64)), pa.array(np.repeat(nodes, [len(f) for f in found]))], ["token", "node"])
+            for node, text in zip(batch.column("node").to_pylist(), batch.column("body")):
+                tokens = signatures(shingle(text.as_buffer().to_pybytes()), commonness)
+                if len(tokens):
+                    found.append(tokens)
+                    nodes.append(np.full(len(tokens), node, dtype=np.int64))
+                    held += len(tokens)
+                if held >= PACKED:
+                    yield pack(found, nodes)
+                    found, nodes, held = [], [], 0
+        if held:
+            yield pack(found, nodes)
 
     return run
 
 
+def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: (token, node) of the signatures that different nodes share.
+
+    All rows of a bucket must be in one partition. Only the first node of each signature is
+    remembered, so a signature that very many texts share takes no more memory than others.
+    """
+    seen, first, told = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+    tokens, nodes, held = [], [], 0
+
+    def merge() -> pa.RecordBatch:
+        nonlocal seen, first, told, tokens, nodes, held
+        old = len(seen)
+        token, node = np.concatenate([seen, *tokens]), np.concatenate([first, *nodes])
+        order = np.argsort(token, kind="stable")  # what was seen before stays first
+        token, node = token[order], node[order]
+        starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
+        other = node != np.repeat(node[starts], np.diff(np.append(starts, len(token))))
+        known = np.append(told, np.zeros(len(token) - old, bool))[order][starts]
+        shared = np.logical_or.reduceat(other, starts)
+        other[starts[shared & ~known]] = True
+        seen, first, told = token[starts], node[starts], known | shared
+        tokens, nodes, held = [], [], 0
+        return pa.RecordBatch.from_arrays([pa.array(token[other].view(np.int64)), pa.array(node[other])], ["token", "node"])
+
+    for batch in batches:
+        for bucket, packed, owners in zip(*(batch.column(name).to_pylist() for name in ("bucket", "tokens", "nodes"))):
+            tokens.append(np.frombuffer(packed, np.uint32).astype(np.uint64) | np.uint64(bucket << 32))
+            nodes.append(np.frombuffer(owners, np.int64))
+            held += len(nodes[-1])
+            if held >= max(PACKED, len(seen)):
+                yield merge()
+    if held:
+        yield merge()
+
+
 def parity_marks(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each of 2,048 marks, packed into longs.
+    """Whether an odd number of shingles falls on each of as many marks as the set is large, packed into longs.
 
     Two sets differ in at least as many shingles as marks, so unlike sets show without their shingles.
+    The number of marks is a power of two: folding the halves gives the marks of half as many.
     """
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % MARKS, minlength=MARKS) & 1
+    marks = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % marks, minlength=marks) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -166,14 +227,21 @@ def text_node() -> Column:
 def linked_pairs(pairs: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs whose sets overlap by at least 80 % of their union.
 
-    Such sets differ in a ninth of their summed sizes at most. Marks rule out most other pairs.
+    Such sets differ in a ninth of their summed sizes at most, so the smaller has four fifths of the larger's size. Marks rule out most other pairs.
     The nodes that remain are written first: where they are few, Spark knows it and picks out their
     texts without shuffling the others.
     """
-    differing = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                            lambda total, n: total + n)
+    width = F.least(F.size("marks_a"), F.size("marks_b"))
+
+    def folded(marks: str) -> Column:
+        return F.when(F.size(marks) == width, F.col(marks)).otherwise(
+            F.zip_with(F.slice(marks, 1, width), F.slice(marks, width + 1, width), lambda x, y: x.bitwiseXOR(y)))
+
+    differing = F.aggregate(F.zip_with(folded("marks_a"), folded("marks_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
     close = stage(pairs.join(marks.toDF("a", "size_a", "marks_a"), "a").join(marks.toDF("b", "size_b", "marks_b"), "b").where(
-        differing * 9 <= F.col("size_a") + F.col("size_b")).select("a", "b"), "close-pairs")
+        (F.least("size_a", "size_b") * 5 >= F.greatest("size_a", "size_b") * 4)
+        & (differing * 9 <= F.col("size_a") + F.col("size_b"))).select("a", "b"), "close-pairs")
     needed = stage(close.select("a").union(close.select("b")).distinct().toDF("node"), "close-nodes")
     whole = stage(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
         set_rows, "node long, shingles array<bigint>"), "shingle-sets")
@@ -201,10 +269,12 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     rows = counted.where("common is null").drop("common", "marks")
     marks = counted.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), "marks").dropDuplicates(["node"])
 
-    # texts that share a signature; a token's rows are only ids and may spill
+    # texts that share a signature; most signatures belong to one text and go no further
     texts = bodies.where("body is not null").select("node", "body")
     by_token = Window.partitionBy("token")
-    tokens = texts.mapInArrow(signature_rows(commonness), "token long, node long")
+    tasks = 1 + (counted.agg(F.sum("n_shingles")).first()[0] or 0) // (3 * PER_TASK)
+    tokens = texts.mapInArrow(packed_signatures(commonness, 16 * tasks), "bucket long, tokens binary, nodes binary").repartition(
+        tasks, "bucket").mapInArrow(shared_signatures, "token long, node long")
     groups = stage(tokens.select(
         "token", "node", F.lag("node").over(by_token.orderBy("node")).alias("previous"),
         F.min("node").over(by_token).alias("first"), F.max("node").over(by_token).alias("last")).where(
