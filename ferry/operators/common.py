@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The stored fields of a vehicle record, in document order.
 VEHICLE_FIELDS = ["licensePlate", "make", "model", "year"]
@@ -16,9 +17,16 @@ def q(name: str):
     return F.col(f"`{name}`")
 
 
+def id_text(docs: DataFrame, id_col: str = "_id") -> Column:
+    """A document's id as text, whether it is stored as an ObjectId struct or as a plain value."""
+    if isinstance(docs.schema[id_col].dataType, StructType):
+        return q(id_col).getField("oid")
+    return q(id_col).cast("string")
+
+
 def flat_documents(docs: DataFrame, id_col: str = "_id", oid_name: str = "oid") -> DataFrame:
-    """Documents with the ObjectId flattened to its text as ``oid``, then the vehicle fields."""
-    return docs.select(F.col(id_col).getField("oid").alias(oid_name),
+    """Documents with the id flattened to its text as ``oid``, then the vehicle fields."""
+    return docs.select(id_text(docs, id_col).alias(oid_name),
                        *[q(c) for c in VEHICLE_FIELDS])
 
 

@@ -26,6 +26,17 @@ def _field_type(v, path: str):
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
+def _is_whole(text):
+    """Whether a text is one JSON value with nothing after it: as a field, it leaves its neighbour readable."""
+    return F.json_object_keys(F.concat(F.lit('{"d":'), text, F.lit(',"e":0}'))) == F.array(F.lit("d"), F.lit("e"))
+
+
+def _field_text(v, text, name: str):
+    """A field's string, or the compact JSON text of another type with its fields in their order."""
+    return F.when(_field_type(v, f"$.{name}") == "STRING", F.try_variant_get(v, f"$.{name}", "string")).otherwise(
+        F.get_json_object(text, f"$.{name}"))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Decode and parse each message with the vehicle record schema.
 
@@ -43,7 +54,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     value = F.col("value")
     valid = F.is_valid_utf8(value)
     df = (messages.withColumn("key_text", F.col("key").cast("string"))
-          .withColumn("__doc", F.try_parse_json(F.when(valid, value.cast("string")))))
+          .withColumn("__doc", F.when(_is_whole(value.cast("string")), F.try_parse_json(F.when(valid, value.cast("string"))))))
     v = F.col("__doc")
     df = df.withColumn("__idk", _field_type(v, "$._id"))
     oid = (F.when(F.col("__idk") == "STRING", F.try_variant_get(v, "$._id", "string"))
@@ -60,7 +71,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     year = (F.when(F.col("__yk").isin(*INTEGER_TYPES), F.try_variant_get(v, "$.year", "int"))
             .when((F.col("__yk") == "STRING") & year_text.rlike(SIGNED_DIGITS), year_text.try_cast("int")))
     fields = [F.when(ok, F.col("__oid")).alias("oid")]
-    fields += [F.when(ok, F.try_variant_get(v, f"$.{c}", "string")).alias(c) for c in VEHICLE_FIELDS[:3]]
+    fields += [F.when(ok, _field_text(v, value.cast("string"), c)).alias(c) for c in VEHICLE_FIELDS[:3]]
     fields.append(F.when(ok, year).alias("year"))
     return df.select(*messages.columns, "key_text", "status", *fields, "__doc")
 

@@ -5,23 +5,25 @@ exactly: nothing is trimmed, case counts and a null key matches nothing (a
 plain equi-join never matches null). Record ids are unique, so a join never
 multiplies a key row; a key listed n times yields n rows.
 
-Scale: a key list may repeat one hot id in a large share of its rows. Joins that
-must keep every key row go through ``skew.lookup_join``: the hottest keys meet a
-broadcast of their few documents and never shuffle, the rest take a sort-merge
-join that adaptive execution can still split. Operators that only need to know
-whether a key exists first reduce the list to its distinct keys, which Spark
-combines map-side, so the hot id never reaches the join in bulk.
+The id may be an ObjectId struct, plain text or a whole number; with numbers, a key matches by
+its value, so leading zeros do not matter and other text is a missing key.
+
+Scale: a key list may repeat one hot id, or null, in a large share of its rows. Equal key rows are
+counted first, meet the collection once and are given back afterwards (``repeats``), so each
+input is read once and no key reaches the join in bulk.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ferry.functions.jsonenc import record_json
-from ferry.functions.objectid import is_object_id, normalize_object_id, wrap_object_id, LOWER_OBJECT_ID_PATTERN
-from ferry.operators.common import VEHICLE_FIELDS, flat_documents, q
-from ferry.operators.skew import lookup_join
+from ferry.functions.numbers import strict_int
+from ferry.functions.objectid import is_object_id, normalize_object_id, LOWER_OBJECT_ID_PATTERN
+from ferry.operators.common import VEHICLE_FIELDS, flat_documents, id_text, q
+from ferry.operators.repeats import COUNT, count_repeats, give_back_repeats
 
 
 def distinct_keys(keys: DataFrame, key_col: str = "_id") -> DataFrame:
@@ -29,50 +31,49 @@ def distinct_keys(keys: DataFrame, key_col: str = "_id") -> DataFrame:
     return keys.select(q(key_col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
 
 
-def keys_left_outer(keys: DataFrame, docs: DataFrame, key_col: str = "_id", **skew) -> DataFrame:
+def same_id(docs: DataFrame, key: Column, doc_id: str) -> Column:
+    """Whether a key text names the document whose ``_id`` is in the column ``doc_id``."""
+    if isinstance(docs.schema["_id"].dataType, IntegralType):
+        return strict_int(key, trim_spaces=True, bits=64) == F.col(doc_id).cast("bigint")
+    return key == F.col(doc_id)
+
+
+def keys_left_outer(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
     """Every key row with its document's fields, or nulls when no document has that id.
 
     Output: the key columns, then ``oid`` and the vehicle fields.
     """
     flat = flat_documents(docs)
-    return lookup_join(keys, flat, q(key_col), F.col("oid"), "left_outer", **skew)
+    return give_back_repeats(count_repeats(keys).join(flat, same_id(docs, q(key_col), "oid"), "left_outer"))
 
 
-def route_keys(keys: DataFrame, docs: DataFrame, key_col: str = "_id", **skew) -> DataFrame:
-    """Each key row routed 'matched' (with the document as JSON) or 'missing' (value null).
+def route_keys(keys: DataFrame, docs: DataFrame, key_col: str = "_id", fields: list[str] = VEHICLE_FIELDS) -> DataFrame:
+    """Each key row once: 'matched' with its document as JSON (``_id``, then ``fields``), or 'missing'.
 
-    One left outer join gives both routes, so the inputs are read once.
     Output: ``route``, ``key_id``, ``value``.
     """
-    k = keys.select(q(key_col).alias("key_id"))
-    d = docs.select(F.col("_id").alias("__doc_id"), *[q(c).alias(f"__d_{c}") for c in VEHICLE_FIELDS])
-    joined = lookup_join(k, d, F.col("key_id"), F.col("__doc_id.oid"), "left_outer", **skew)
-    found = F.col("__doc_id").isNotNull()
-    value = record_json(F.col("__doc_id").alias("_id"), *[F.col(f"__d_{c}").alias(c) for c in VEHICLE_FIELDS])
-    return joined.select(
-        F.when(found, "matched").otherwise("missing").alias("route"),
-        "key_id",
-        F.when(found, value).alias("value"),
-    )
+    listed = count_repeats(keys.select(q(key_col).alias("key_id")))
+    found = docs.select(id_text(docs).alias("__doc_id"), record_json(*[q(c) for c in ["_id", *fields]]).alias("value"))
+    joined = listed.join(found, same_id(docs, F.col("key_id"), "__doc_id"), "left_outer")
+    return give_back_repeats(joined.select(
+        F.when(F.col("__doc_id").isNotNull(), "matched").otherwise("missing").alias("route"), "key_id", "value", COUNT))
 
 
-def route_documents(keys: DataFrame, docs: DataFrame, key_col: str = "_id", **skew) -> DataFrame:
-    """Documents against keys wrapped as ObjectIds: 'matched' once per naming key row,
-    'unlisted' once per document that no key names. Output: ``route``, ``oid``, ``value``.
+def route_documents(keys: DataFrame, docs: DataFrame, key_col: str = "_id", keep_document: bool = False) -> DataFrame:
+    """Documents against key rows: 'matched' once per naming key row, 'unlisted' once per
+    document that no key names. Output: ``route``, ``oid``, ``value``.
 
-    Matched rows come from an inner join on the wrapped id (hot keys meet a
-    broadcast of their documents); unlisted documents from an anti join against
-    the distinct keys only.
+    ``keep_document`` adds the whole document of unlisted rows as ``document``.
     """
-    wrapped = keys.select(wrap_object_id(q(key_col)).alias("__key_id"))
-    matched = (lookup_join(wrapped, docs, F.col("__key_id.oid"), F.col("_id.oid"), "inner", **skew)
-               .select(F.lit("matched").alias("route"), F.col("_id.oid").alias("oid"),
-                       record_json(*[q(c) for c in ["_id"] + VEHICLE_FIELDS]).alias("value")))
-    listed = distinct_keys(keys, key_col)
-    unlisted = (docs.join(listed, docs["_id.oid"] == F.col("__key"), "left_anti")
-                .select(F.lit("unlisted").alias("route"), F.col("_id.oid").alias("oid"),
-                        record_json(*[q(c) for c in ["_id"] + VEHICLE_FIELDS]).alias("value")))
-    return matched.unionByName(unlisted)
+    listed = count_repeats(keys.where(q(key_col).isNotNull()).select(q(key_col).alias("__key")))
+    stored = docs.select(id_text(docs).alias("oid"), F.struct(*[q(c) for c in docs.columns]).alias("document"))
+    joined = stored.join(listed, same_id(docs, F.col("__key"), "oid"), "left_outer")
+    unlisted = F.col(COUNT).isNull()
+    value = record_json(*[F.col("document").getField(c).alias(c) for c in ["_id", *VEHICLE_FIELDS]])
+    routed = give_back_repeats(joined.select(
+        F.when(unlisted, "unlisted").otherwise("matched").alias("route"), "oid", value.alias("value"),
+        F.when(unlisted, F.col("document")).alias("document"), F.coalesce(COUNT, F.lit(1).cast("long")).alias(COUNT)))
+    return routed if keep_document else routed.drop("document")
 
 
 def documents_named(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
@@ -90,7 +91,7 @@ def both_directions(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> D
     """
     counted = (keys.where(q(key_col).isNotNull()).groupBy(q(key_col).alias("__key"))
                .agg(F.count(F.lit(1)).alias("times_listed")))
-    ids = docs.select(F.col("_id.oid").alias("__oid"))
+    ids = docs.select(id_text(docs).alias("__oid"))
     joined = counted.join(ids, F.col("__key") == F.col("__oid"), "full_outer")
     return joined.select(
         F.coalesce("__key", "__oid").alias("id"),
@@ -110,15 +111,15 @@ def normalized_routes(keys: DataFrame, docs: DataFrame, key_col: str = "_id",
     extra = [q(c) for c in (extra_cols or [])]
     tidy = keys.select(*extra, q(key_col).alias("key_id"),
                        normalize_object_id(q(key_col)).alias("norm_id"))
-    ids = docs.select(F.col("_id.oid").alias("__oid"))
-    joined = tidy.join(ids, F.col("norm_id") == F.col("__oid"), "left_outer")
+    ids = docs.select(id_text(docs).alias("__oid"))
+    joined = count_repeats(tidy).join(ids, F.col("norm_id") == F.col("__oid"), "left_outer")
     valid = F.col("norm_id").rlike(LOWER_OBJECT_ID_PATTERN)
-    return joined.select(
-        *[F.col(c) for c in (extra_cols or [])], "key_id", "norm_id",
+    return give_back_repeats(joined.select(
+        *extra, "key_id", "norm_id",
         F.when(F.col("norm_id").isNull() | ~valid, "invalid")
          .when(F.col("__oid").isNotNull(), "matched").otherwise("missing").alias("route"),
-        F.col("__oid").alias("oid"),
-    )
+        F.col("__oid").alias("oid"), COUNT,
+    ))
 
 
 def key_list_profile(keys: DataFrame, docs: DataFrame, key_col: str = "_id",
@@ -128,7 +129,7 @@ def key_list_profile(keys: DataFrame, docs: DataFrame, key_col: str = "_id",
     Rows are collapsed per (file, key) before meeting the document ids.
     """
     per_key = keys.groupBy(q(file_col), q(key_col).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
-    ids = docs.select(F.col("_id.oid").alias("__oid"))
+    ids = docs.select(id_text(docs).alias("__oid"))
     joined = per_key.join(ids, F.col("__key") == F.col("__oid"), "left_outer")
     n = F.col("__n")
     key = F.col("__key")
@@ -160,7 +161,7 @@ def repeated_keys(keys: DataFrame, key_col: str = "_id", file_col: str = "list_f
 def listed_per_make(docs: DataFrame, keys: DataFrame, key_col: str = "_id") -> DataFrame:
     """Per make: documents, listed documents and unlisted documents."""
     listed = distinct_keys(keys, key_col)
-    d = docs.select(F.col("_id.oid").alias("__oid"), "make")
+    d = docs.select(id_text(docs).alias("__oid"), "make")
     joined = d.join(listed, F.col("__oid") == F.col("__key"), "left_outer")
     is_listed = F.col("__key").isNotNull()
     return joined.groupBy("make").agg(

@@ -39,7 +39,8 @@ def _collection(spark: SparkSession, source) -> DataFrame:
 
 
 def reconcile_missing_keys(spark: SparkSession, keys, docs, topic: Endpoint, missing_path: str,
-                           key_col: str = "_id", csv_options: dict | None = None) -> DataFrame:
+                           key_col: str = "_id", csv_options: dict | None = None,
+                           fields: list[str] = VEHICLE_FIELDS) -> DataFrame:
     """Look every listed key up in the collection.
 
     Found documents are published as JSON messages (no message key); keys without
@@ -47,7 +48,7 @@ def reconcile_missing_keys(spark: SparkSession, keys, docs, topic: Endpoint, mis
     (``route``, ``key_id``, ``value``).
     """
     key_rows = _frame(spark, keys, **(csv_options or {}))
-    routed = stage(reconcile.route_keys(key_rows, _collection(spark, docs), key_col), "routed-keys")
+    routed = stage(reconcile.route_keys(key_rows, _collection(spark, docs), key_col, fields), "routed-keys")
     csv_write(routed.where(F.col("route") == "missing").select(F.col("key_id").alias(key_col)), missing_path)
     publish(routed.where(F.col("route") == "matched").select("value"), topic)
     return routed
@@ -61,13 +62,11 @@ def reconcile_unlisted_records(spark: SparkSession, keys, docs, topic: Endpoint,
     collection; documents named by keys are published (once per naming key
     row). Returns ``route``, ``oid``, ``value``.
     """
-    docs_df = _collection(spark, docs)
-    routed = stage(reconcile.route_documents(_frame(spark, keys), docs_df, key_col), "routed-docs")
-    unlisted = routed.where(F.col("route") == "unlisted").select("oid")
-    stored = docs_df.join(unlisted, docs_df["_id.oid"] == F.col("oid"), "left_semi")
-    write_collection(stored, errors)
+    routed = stage(reconcile.route_documents(_frame(spark, keys), _collection(spark, docs), key_col, keep_document=True),
+                   "routed-docs")
+    write_collection(routed.where(F.col("route") == "unlisted").select("document.*"), errors)
     publish(routed.where(F.col("route") == "matched").select("value"), topic)
-    return routed
+    return routed.drop("document")
 
 
 def publish_common_rows(spark: SparkSession, feeds, topic: Endpoint, out_path: str, n: int = 3,

@@ -21,11 +21,19 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a complete snapshot, then record its batch as published.
+
+    The record is a table of its own, so an empty snapshot counts as well and a half-written one does not.
+    """
+    write_batch(df, f"{path}/snapshots", batch_id)
+    write_batch(df.sparkSession.range(1), f"{path}/published", batch_id)
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest complete snapshot under ``path``."""
-    snaps = read_batches(spark, path)
-    newest = snaps.agg(F.max(BATCH_COLUMN)).first()[0]
-    return snaps.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+    """The rows of the newest published snapshot under ``path``, which may be none."""
+    newest = read_batches(spark, f"{path}/published").agg(F.max(BATCH_COLUMN)).first()[0]
+    return spark.read.parquet(f"{path}/snapshots/{BATCH_COLUMN}={newest}")
 
 
 def run_until_idle(query) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ferry.operators import reconcile, words
 from ferry.operators.common import RECORD_COLUMNS, q
 from ferry.sinks.files import csv_write
-from ferry.streaming.batches import write_batch
+from ferry.streaming.batches import write_batch, write_snapshot
 
 
 def common_rows(spark: SparkSession, source_dir: str, schema, out_path: str, checkpoint: str,
@@ -19,7 +19,7 @@ def common_rows(spark: SparkSession, source_dir: str, schema, out_path: str, che
     Counts per distinct record live in the checkpointed state (one entry per
     distinct record, so state grows with the number of distinct records).
     Because "exactly n" is not monotonic, every trigger publishes a complete new
-    snapshot under ``out_path/batch_id=<id>``; readers take the newest one.
+    snapshot below ``out_path``; ``latest_snapshot`` reads the newest one.
     Returns the started query.
     """
     rows = (spark.readStream.schema(schema).option("header", "true").options(**(csv_options or {}))
@@ -27,7 +27,7 @@ def common_rows(spark: SparkSession, source_dir: str, schema, out_path: str, che
     counts = rows.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("__n") == n).drop("__n"), out_path, batch_id)
+        write_snapshot(batch.where(F.col("__n") == n).drop("__n"), out_path, batch_id)
 
     return (counts.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
@@ -39,7 +39,7 @@ def reconcile_keys(spark: SparkSession, keys_dir: str, schema, docs: DataFrame,
     """Reconcile key-list files as they arrive against a static collection.
 
     Each micro-batch of key rows is routed against the collection with the
-    batch lookup (hot keys of the batch meet a broadcast of their documents),
+    batch lookup,
     written once to the ledger, and from there matched values are appended to
     the topic folder and missing keys to the CSV folder, each under the batch id.
     """

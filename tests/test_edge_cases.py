@@ -138,14 +138,31 @@ def test_coalesced_and_persisted_writes(spark, tmp_path):
     assert csv_scan(spark, str(tmp_path / "one")).count() == 100
 
 
-def test_hot_key_path_gives_the_same_rows(spark, data_dir):
-    """With a tiny hot-key threshold most keys take the broadcast path; rows must not change."""
+def test_repeated_keys_come_back_as_often_as_listed(spark):
     from collections import Counter
 
-    folder = f"{data_dir}/sf0.01"
-    keys = spark.read.parquet(f"{folder}/lookup_keys.parquet")
-    docs = spark.read.parquet(f"{folder}/car_docs.parquet")
+    from ferry.operators.repeats import count_repeats, give_back_repeats
+
+    rows = [("hot", 1)] * 95 + [(None, None)] * 31 + [("", 0), ("once", 2)]
+    df = spark.createDataFrame(rows, "key string, n int")
+    assert Counter(map(tuple, give_back_repeats(count_repeats(df), chunk=10).collect())) == Counter(rows)
+
+
+def test_plain_text_and_number_ids(spark):
+    keys = spark.createDataFrame([("007",), (" 7 ",), ("7.0",), (None,), ("7",), ("7",), ("99999999999999999999",)], "_id string")
+    text = spark.createDataFrame([("7", "Fiat"), ("8", None)], "_id string, make string")
+    number = spark.createDataFrame([(7, "Fiat"), (8, None)], "_id int, make string")
+    by_text = reconcile.route_keys(keys, text, fields=["make"]).where("route = 'matched'").collect()
+    assert [(r.key_id, r.value) for r in by_text] == [("7", '{"_id":"7","make":"Fiat"}')] * 2
+    by_number = reconcile.route_keys(keys, number, fields=["make"]).collect()
+    assert len(by_number) == 7
+    assert sorted((r.key_id, r.value) for r in by_number if r.route == "matched") == [
+        (key, '{"_id":7,"make":"Fiat"}') for key in (" 7 ", "007", "7", "7")]
+
+
+def test_key_lookups_read_each_input_once(spark, data_dir):
+    keys = spark.read.parquet(f"{data_dir}/sf0.01/lookup_keys.parquet")
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/car_docs.parquet")
     for op in (reconcile.route_keys, reconcile.route_documents, reconcile.keys_left_outer):
-        plain = Counter(map(tuple, op(keys, docs).collect()))
-        split = Counter(map(tuple, op(keys, docs, min_rows=2, max_hot=50).collect()))
-        assert plain == split
+        plan = op(keys, docs)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 2

@@ -159,3 +159,16 @@ def test_hour_start_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     base = int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp())
     assert sorted(tuple(r) for r in rows) == [(base, 1), (base + 3600, 1)]
+
+
+def test_payloads_with_trailing_text_and_nested_fields(spark):
+    """Payloads made up for this test."""
+    from ferry.operators.messages import parse_messages
+
+    texts = ['{"_id":"a"}', ' {"_id":"a"} ', '{"_id":"a"} {"_id":"b"}', '{"_id":"a"}xyz', '{"_id":"a"},"x":1',
+             '{"_id":"a","make":{"z":1,"a":2},"model":[1.0]}', '{"_id":"a","make":null,"model":7}']
+    df = spark.createDataFrame([(i, None, bytearray(t, "utf-8")) for i, t in enumerate(texts)], "i int, key binary, value binary")
+    rows = sorted(parse_messages(df).drop("__doc").collect(), key=lambda r: r.i)
+    assert [r.status for r in rows] == ["ok", "ok", "bad_json", "bad_json", "bad_json", "ok", "ok"]
+    assert (rows[5].make, rows[5].model) == ('{"z":1,"a":2}', "[1.0]")
+    assert (rows[6].make, rows[6].model) == (None, "7")
