@@ -151,3 +151,21 @@ def test_empty_tables(spark):
                    find_contamination(none, bench), judge_quality(none), shard_corpus(none, 3), plan_mix(none)):
         assert result.count() == 0
 
+
+
+def test_shared_signatures_over_many_small_merges(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from ferry.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "PACKED", 4)
+    random = np.random.default_rng(3)
+    tokens, nodes = random.integers(0, 60, 200), random.integers(0, 20, 200)
+    batches = [pa.RecordBatch.from_arrays(
+        [pa.array([0]), pa.array([tokens[i:i + 5].astype(np.uint32).tobytes()]), pa.array([nodes[i:i + 5].tobytes()])],
+        ["bucket", "tokens", "nodes"]) for i in range(0, 200, 5)]
+    found = {(t, n) for out in near_duplicates.shared_signatures(iter(batches))
+             for t, n in zip(out.column("token").to_pylist(), out.column("node").to_pylist())}
+    rows = set(zip(tokens.tolist(), nodes.tolist()))
+    assert found == {(t, n) for t, n in rows if any(u == t and m != n for u, m in rows)}
