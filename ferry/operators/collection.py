@@ -5,11 +5,12 @@ Documents are read flat: ``oid`` (the ObjectId text) then the vehicle fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.objectid import creation_seconds, lower_hex
 from ferry.operators.common import VEHICLE_FIELDS, q
+from ferry.session import stage
 
 
 def counts_by(docs: DataFrame, col: str, count_col: str = "count") -> DataFrame:
@@ -77,22 +78,26 @@ def first_by_id(docs_flat: DataFrame, n: int = 20, oid_col: str = "oid") -> Data
 
 
 def stratified_sample(docs_flat: DataFrame, strata_col: str, fraction: float = 0.1, seed: int = 7,
-                      oid_col: str = "oid", accuracy: int = 10000) -> DataFrame:
-    """A repeatable ``fraction`` of each stratum.
-
-    Each document gets a uniform number from a seeded hash of its id, so the draw
-    does not depend on partitioning or retries. Per stratum the cut-off is the
-    ``fraction`` quantile of those numbers (an approximate quantile, combined
-    map-side), so each stratum yields close to ``fraction`` of its documents
-    rather than a binomial count. Strata are joined back by a shuffle join, not a
-    broadcast, because their number is not bounded.
+                      oid_col: str = "oid", buckets: int = 4096) -> DataFrame:
+    """A repeatable ``fraction`` of each stratum (null is one stratum).
+
+    Each document gets a uniform number from a seeded hash of its id. Documents are
+    counted exactly per stratum and bucket of that number; the counts give each
+    stratum's cut-off, so the sample stays close to ``fraction`` and does not depend
+    on how the input is split. The cut-offs are written first: where they are few,
+    Spark sees it and joins them without shuffling the documents.
     """
     u = F.xxhash64(F.lit(seed), F.col(oid_col)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))
-    scored = docs_flat.withColumn("__u", u)
-    cuts = (scored.groupBy(q(strata_col).alias("__s"))
-            .agg(F.percentile_approx("__u", fraction, accuracy).alias("__cut")))
-    joined = scored.join(cuts, q(strata_col).eqNullSafe(F.col("__s")), "inner")
-    return joined.where(F.col("__u") <= F.col("__cut")).select(*docs_flat.columns)
+    counts = docs_flat.groupBy(q(strata_col).alias("__s"), F.floor(u * buckets).alias("__b")).agg(
+        F.count(F.lit(1)).alias("__n"))
+    stratum = Window.partitionBy("__s")
+    cuts = counts.withColumns({
+        "__before": F.sum("__n").over(stratum.orderBy("__b")) - F.col("__n"),
+        "__wanted": F.sum("__n").over(stratum) * F.lit(float(fraction)),
+    }).where("__before < __wanted and __wanted <= __before + __n").select(
+        "__s", ((F.col("__b") + (F.col("__wanted") - F.col("__before")) / F.col("__n")) / buckets).alias("__cut"))
+    joined = docs_flat.join(stage(cuts, "sample-cuts"), q(strata_col).eqNullSafe(F.col("__s")))
+    return joined.where(u < F.col("__cut")).select(*[q(c) for c in docs_flat.columns])
 
 
 def year_quantiles(docs_flat: DataFrame, group_col: str = "make", value_col: str = "year",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferry.operators import validation
+from ferry.operators.collection import stratified_sample
 from ferry.plans import collection, feeds, text, topic
 
 
@@ -47,6 +48,15 @@ def test_year_quantiles_within_rank_tolerance(spark, data_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= tol
 
 
+def test_sample_does_not_depend_on_input_splits(spark):
+    docs = spark.range(200_000).selectExpr("cast(id as string) oid", "if(id % 3 = 0, null, 'm') make")
+    one, many = [{r.oid for r in stratified_sample(docs.repartition(n), "make").collect()} for n in (1, 7)]
+    assert one == many
+    assert abs(len(one) - 20_000) < 50
+    assert stratified_sample(docs, "make", 0.0).count() == 0
+    assert stratified_sample(docs, "make", 1.0).count() == 200_000
+
+
 def test_sample_is_repeatable_and_within_bounds(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     first = collection.sample_records_by_make(spark, folder)
