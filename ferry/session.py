@@ -26,12 +26,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "ferry", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "ferry", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and skew-join splitting on."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with adaptive execution and skew-join splitting on.
+
+    The master and the number of shuffle partitions stay as submitted unless given.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
