@@ -7,7 +7,8 @@ Sorting or merging all suffixes would pass over every byte up to 200 times. Equa
 by refinement instead. Every 200-byte string is filed under its anchor, the smallest hash among the
 100-byte strings in it; equal strings have the same anchor at the same place. Anchors that occur
 once rule out all their strings. Only the surroundings of repeated anchors are brought together, and
-their 200-byte strings compared.
+their 200-byte strings compared. Where very many texts share an anchor, its surroundings stay apart:
+their strings are counted by hash, and no task has to hold them all.
 
 Null texts are empty, and texts under 200 bytes lose nothing. Of a text that occurs several times,
 every copy is removed whole. The first occurrence of a passage goes as well as the later ones.
@@ -28,6 +29,10 @@ from ferry.session import stage
 SPAN = 200
 ANCHOR = 100
 CHUNK_ROWS = 4_000
+#: Anchors with more places than this have their strings counted instead of brought together.
+CROWD = 2_000
+#: Rows of one frequent string are dealt over so many keys.
+SALTS = 256
 _RANDOM = np.random.default_rng(20_230_607)
 BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
@@ -77,7 +82,7 @@ def anchor_runs(hashes: StringHashes, data: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: each anchor of a (node, body), and whether the text has it twice."""
+    """For ``mapInArrow``: each anchor of a (node, body), and how many times the text has it."""
     hashes = StringHashes()
     for batch in batches:
         found = [np.unique(anchor_runs(hashes, np.frombuffer(body.as_buffer(), dtype=np.uint8))[0], return_counts=True)
@@ -86,7 +91,7 @@ def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([f[0] for f in found])), pa.array(nodes),
-                 pa.array(np.concatenate([f[1] for f in found]) > 1)], ["anchor", "node", "twice"])
+                 pa.array(np.concatenate([f[1] for f in found]))], ["anchor", "node", "times"])
 
 
 def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +170,69 @@ def compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield repeated_runs(hashes, held)
 
 
+def piece_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the hash and place of every 200-byte string in some pieces."""
+    hashes = StringHashes()
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        pieces = batch.column("piece").to_pylist()
+        sizes = np.array([len(p) for p in pieces])
+        piece, at = spread(sizes - SPAN + 1)
+        found = hashes(np.frombuffer(b"".join(pieces), dtype=np.uint8), SPAN)[at + (np.cumsum(sizes) - sizes)[piece]]
+        node, place, uses = (batch.column(c).to_numpy() for c in ("node", "place", "uses"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found.view(np.int64)), pa.array(node[piece]), pa.array((place[piece] + at).astype(np.int32)),
+             pa.array(uses[piece])], ["string", "node", "place", "uses"])
+
+
+def joined_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the stretches that neighbouring 200-byte strings of a text cover."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        places = batch.column("places")
+        text = np.repeat(np.arange(batch.num_rows), places.value_lengths().to_numpy())
+        place = places.flatten().to_numpy()
+        order = np.lexsort((place, text))
+        text, place = text[order], place[order]
+        gaps = np.flatnonzero((np.diff(place) != 1) | (np.diff(text) != 0))
+        first, last = np.append(0, gaps + 1), np.append(gaps, len(place) - 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(batch.column("node").to_numpy()[text[first]]), pa.array(place[first]),
+             pa.array((place[last] + SPAN).astype(np.int32))], ["node", "start", "end"])
+
+
+def used_twice(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` has more than one of the ``uses`` in all.
+
+    Keys are counted and looked up together with a part of the node, so the rows of a frequent
+    key are dealt over many tasks.
+    """
+    salted = rows.withColumn("salt", F.pmod("node", F.lit(SALTS)))
+    repeated = salted.groupBy(key, "salt").agg(F.sum("uses").alias("uses")).groupBy(key).agg(
+        F.sum("uses").alias("uses"), F.collect_list("salt").alias("salts")).where("uses > 1")
+    return salted.join(repeated.select(key, F.explode("salts").alias("salt")), [key, "salt"], "left_semi").drop("salt")
+
+
+def crowded_spans(pieces: DataFrame) -> DataFrame:
+    """The repeated stretches among pieces too many to be brought together, as (node, start, end).
+
+    Pieces that occur twice are repeated whole. Each different piece then gives its strings once,
+    weighed by its uses, and those of the pieces that occur once are looked up among them.
+    """
+    pieces = stage(pieces.select("node", "places", "piece", F.xxhash64("piece").alias("code"),
+                                 F.size("places").cast("long").alias("uses")), "crowded-pieces")
+    whole = used_twice(pieces.select("node", "places", "code", "uses", F.octet_length("piece").alias("size")), "code").select(
+        "node", F.explode("places").alias("start"), "size").select("node", "start", (F.col("start") + F.col("size")).alias("end"))
+    different = stage(pieces.groupBy("code").agg(
+        F.sum("uses").alias("uses"), F.first(F.struct("node", F.col("places")[0].alias("place"), "piece")).alias("one")).select(
+        "one.*", "uses"), "different-pieces")
+    strings = different.mapInArrow(piece_strings, "string long, node long, place int, uses long")
+    lone = used_twice(strings, "string").where("uses = 1").groupBy("node").agg(F.collect_list("place").alias("places"))
+    return whole.union(lone.mapInArrow(joined_places, "node long, start int, end int"))
+
+
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: merges each text's spans and takes them out."""
     for batch in batches:
@@ -191,16 +259,24 @@ def remove_repeated_spans(docs: DataFrame, keys: list[str]) -> DataFrame:
     bodies = docs.select(*keys, F.xxhash64(body).alias("node"), body.alias("body"))
     texts = bodies.select("node", "body").where(F.octet_length("body") >= SPAN)
     by_anchor = Window.partitionBy("anchor")
-    repeated = texts.mapInArrow(anchor_rows, "anchor long, node long, twice boolean").select(
+    repeated = texts.mapInArrow(anchor_rows, "anchor long, node long, times long").select(
         "anchor", "node", F.lag("node").over(by_anchor.orderBy("node")).alias("previous"),
         F.min("node").over(by_anchor).alias("low"), F.max("node").over(by_anchor).alias("high"),
-        F.max("twice").over(by_anchor).alias("twice")).where("(low != high or twice) and (previous is null or previous != node)")
-    spots = stage(repeated.groupBy("node").agg(F.collect_list("anchor").alias("anchors")), "repeated-anchors")
-    pieces = texts.join(spots.select("node"), "node", "left_semi").dropDuplicates(["node"]).join(spots, "node").mapInArrow(
-        surroundings, "anchor long, node long, places array<int>, piece binary")
-    spans = stage(pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        compare_pieces, "node long, start int, end int").groupBy("node").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+        (F.max("times").over(by_anchor) > 1).alias("twice"),
+        (F.sum("times").over(by_anchor) > CROWD).alias("crowded")).where("(low != high or twice) and (previous is null or previous != node)")
+    spots = stage(repeated.groupBy("node", "crowded").agg(F.collect_list("anchor").alias("anchors")), "repeated-anchors")
+
+    def pieces(spots: DataFrame) -> DataFrame:
+        return texts.join(spots.select("node"), "node", "left_semi").dropDuplicates(["node"]).join(spots, "node").mapInArrow(
+            surroundings, "anchor long, node long, places array<int>, piece binary")
+
+    compared = pieces(spots.where("not crowded").drop("crowded")).repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(compare_pieces, "node long, start int, end int")
+    # written by itself, so that Spark knows how few texts it names
+    crowded = stage(spots.where("crowded").drop("crowded"), "crowded-anchors")
+    if not crowded.isEmpty():
+        compared = compared.union(crowded_spans(pieces(crowded)))
+    spans = stage(compared.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     copies = bodies.groupBy("node").agg(F.count("*").alias("copies"))
     marks = copies.join(spans, "node", "left").where("copies > 1 or spans is not null")
     marked = bodies.join(marks, "node", "left").drop("node").withColumn("copies", F.coalesce("copies", F.lit(1)))

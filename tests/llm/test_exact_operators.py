@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ferry.llm import repeated_spans
 from ferry.llm.decontamination import find_contamination
 from ferry.llm.mixing import emit_mix, plan_mix
 from ferry.llm.near_duplicates import near_duplicate_groups
@@ -80,6 +81,21 @@ def test_repeated_spans_match_a_plain_search(docs):
         assert row.n_bytes == len(body) and sum(s.end - s.start for s in row.removed) == sum(gone)
 
 
+def test_a_passage_in_many_texts_is_not_gathered(docs, monkeypatch):
+    compare = repeated_spans.compare_pieces
+
+    def few_pieces(batches):
+        seen = Counter()
+        for batch in batches:
+            seen.update(batch.column("anchor").to_pylist())
+            assert max(seen.values(), default=0) <= 4
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeated_spans, "CROWD", 4, raising=False)
+    monkeypatch.setattr(repeated_spans, "compare_pieces", few_pieces)
+    test_repeated_spans_match_a_plain_search(docs)
+
+
 def test_contamination_covers_short_and_long_items(spark, docs):
     texts = [row.text for row in docs.orderBy("doc_id").collect()]
     long_text = next(t for t in texts if t and len(t.split()) > 100)
