@@ -23,6 +23,12 @@ STOP_WORDS = ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "w
               "der", "die", "das", "und", "ist", "von", "zu", "den", "mit", "ein", "el", "los",
               "y", "en", "por", "con", "para", "se", "del"]
 
+#: What may stand before or after a word without changing it.
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»“”„‘’¿¡…–—"
+
+#: Shorter texts may well be clean and have no stop word.
+STOP_LEAST_WORDS = 20
+
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_kinds"]
 
 #: statistic, least value, most value; None leaves a side open. Ratios are per word or line.
@@ -65,13 +71,14 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long"),
     }).withColumn("__grams", gram_hashes(F.col("__words"), 5))
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
+    plain = F.transform("__words", lambda word: F.lower(F.btrim(word, F.lit(MARKS))))
     counts = F.struct(
         F.size("__words").cast("long").alias("n_words"),
         "word_chars", "n_symbols",
         F.size("__lines").cast("long").alias("n_lines"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("__grams")).alias("n_repeat_words"),
-        F.size(F.array_intersect(F.col("__words"), stop)).cast("long").alias("n_stop_kinds"))
+        F.size(F.array_intersect(plain, stop)).cast("long").alias("n_stop_kinds"))
     # Generated columns keep a later filter from being pushed into the expressions above, where
     # each use of a count would split the text again.
     own = [F.col(f"`{c}`") for c in docs.columns if c not in STATISTICS]
@@ -87,7 +94,8 @@ def ratios() -> dict[str, Column]:
         "word_length": F.col("word_chars") / words,
         "symbol_ratio": F.col("n_symbols") / words,
         # kinds grow slowly with the text, so long texts are measured against 200 words
-        "stop_ratio": F.col("n_stop_kinds") / F.least(words, F.lit(200)),
+        "stop_ratio": F.when(words < STOP_LEAST_WORDS, F.lit(1.0)).otherwise(
+            F.col("n_stop_kinds") / F.least(words, F.lit(200))),
         "dup_line_ratio": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
 

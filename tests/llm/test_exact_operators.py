@@ -131,6 +131,16 @@ def test_quality_counts(docs):
         assert not (row.kept and row.base_failed)
 
 
+def test_stop_words_in_any_case_and_short_texts_without_them(spark):
+    # made-up sentences: a short one without stop words, long ones with and without
+    filler = " ".join(f"word{n}" for n in range(40))
+    texts = ["Fresh bread, warm soup, good friends, long evenings, quiet streets everywhere.",
+             f"The {filler}", f"{filler} (den), {filler[::-1]}", filler]
+    rows = judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [row.n_stop_kinds for row in rows] == [0, 1, 1, 0]
+    assert [row.kept for row in rows] == [True, True, True, False]
+
+
 def test_a_filter_on_quality_keeps_the_text_split_once(docs):
     kept = judge_quality(docs).where("kept").select("doc_id")
     assert kept.count() == sum(row.kept for row in judge_quality(docs).collect())
