@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.llm.text import bucket_of, documents
+from ferry.session import stage
 
 #: A gap costs this factor for each character it skips; subsequences span five characters at most.
 DECAY = 0.5
@@ -226,10 +227,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keys: list[str]) -> Da
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, most: int, most_chars: int) -> tuple[list, list]:
-    """A sample of labelled texts chosen by hash: ``most`` rows, none over ``most_chars``."""
-    rows = docs.join(labels, "doc_id").where(F.length("text") <= most_chars).select(
-        "text", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("text"), "text", "toxic").limit(most).collect()
-    return [row[0] for row in rows], [row[1] for row in rows]
+    """A sample of labelled texts chosen by hash: ``most`` different ones, none over ``most_chars``.
+
+    Copies count as one text with the label that most of them have; ties are toxic.
+    """
+    hashed = docs.where(F.length("text") <= most_chars).withColumn("place", F.xxhash64("text"))
+    # only hashes are grouped and sorted; the chosen ones are few, and their texts are looked up
+    chosen = stage(hashed.select("doc_id", "place").join(labels, "doc_id").groupBy("place").agg(
+        (F.avg(F.col("toxic").cast("int")) >= 0.5).cast("int").alias("toxic")).orderBy("place").limit(most), "training-hashes")
+    rows = hashed.select("place", "text").join(chosen, "place").groupBy("place").agg(
+        F.min("text").alias("text"), F.min("toxic").alias("toxic")).orderBy("place").collect()
+    return [row.text for row in rows], [row.toxic for row in rows]
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

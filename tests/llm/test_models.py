@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ferry.llm.language import language_report
 from ferry.llm.quality_model import quality_report, tree_rules
 from ferry.llm.tokens import count_tokens, stored_counts
-from ferry.llm.toxicity import fit_toxicity, kernel, score_texts, toxicity_report
+from ferry.llm.toxicity import fit_toxicity, kernel, score_texts, toxicity_report, training_texts
 
 
 def test_token_counts_equal_the_library_and_are_cached(spark, tmp_path):
@@ -46,6 +46,17 @@ def test_disguised_insults_score_high():
     assert min(scores[:3]) > 0.7 and max(scores[3:]) < 0.3
 
 
+def test_copies_fill_no_training_sample(spark):
+    # made-up texts; the copied one comes first by hash
+    texts = [f"invented text number {n}" for n in range(30)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    first = table.orderBy(F.xxhash64("text")).first().text
+    rows = [(n, text) for n, text in enumerate(texts + [first] * 50)]
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n, _ in rows], "doc_id int, toxic int")
+    found, marks = training_texts(spark.createDataFrame(rows, "doc_id int, text string"), labels, 20, 100)
+    assert len(found) == len(set(found)) == len(marks) == 20 and marks[found.index(first)] == 0
+
+
 def test_tree_rules_are_paths():
     tree = ("Tree\n  If (feature 0 <= 1.5)\n   Predict: 0.0\n  Else (feature 0 > 1.5)\n   If (feature 2 <= 3.0)\n"
             "    Predict: 1.0\n   Else (feature 2 > 3.0)\n    Predict: 0.0\n")
