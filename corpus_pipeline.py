@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ferry.llm.decontamination import find_contamination, is_contaminated
 from ferry.llm.mixing import emit_mix, plan_mix
-from ferry.llm.near_duplicates import near_duplicate_groups, text_node
+from ferry.llm.near_duplicates import near_duplicate_groups
 from ferry.llm.quality_rules import judge_quality
 from ferry.llm.sharding import shard_corpus
 from ferry.session import stage
@@ -32,14 +32,13 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Documents without words link with nothing and stay.
     """
-    groups = stage(near_duplicate_groups(docs, ["doc_id"]), "pipeline-groups")
-    # one (doc_id, text) for each group; the text decides between rows that share a doc_id
-    first = groups.where("component is not null").groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node")).alias("first"))
-    dropped = groups.join(first, "component").where(
-        ~F.col("first.doc_id").eqNullSafe(F.col("doc_id")) | (F.col("first.node") != F.col("node"))).select(
-        F.col("doc_id").alias("__doc_id"), F.col("node").alias("__node")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (text_node() == F.col("__node")), "left_anti")
+    # a number tells rows apart that share doc_id and text; it is written, so that both readings agree
+    numbered = stage(docs.withColumn("__row", F.monotonically_increasing_id()), "pipeline-numbered")
+    groups = stage(near_duplicate_groups(numbered, ["doc_id", "__row"]).where("component is not null"), "pipeline-groups")
+    first = groups.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "node", "__row")).alias("first"))
+    dropped = groups.join(first, "component").where(F.col("first.__row") != F.col("__row")).select("__row")
+    return numbered.join(dropped, "__row", "left_anti").select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

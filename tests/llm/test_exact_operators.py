@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_near_duplicate
 from ferry.llm import repeated_spans
 from ferry.llm.decontamination import find_contamination
 from ferry.llm.mixing import emit_mix, plan_mix
@@ -65,6 +66,14 @@ def test_near_duplicates_find_every_link(docs):
                 assert (group[i] == group[j]) == (got[i].component == got[j].component)
 
 
+def test_one_of_many_equal_rows_stays(spark):
+    text = "one text that was delivered many times over"
+    rows = [(7, text)] * 5 + [(None, "a nameless text that came with every delivery")] * 5 + [(8, text), (9, ""), (9, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = keep_one_near_duplicate(spark, table, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[0], rows[5], (9, ""), (9, "")])
+
+
 def test_repeated_spans_match_a_plain_search(docs):
     got = remove_repeated_spans(docs, ["doc_id", "text"]).collect()
     seen = Counter()
