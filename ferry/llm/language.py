@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.llm.text import bucket_of, documents
+from ferry.session import stage
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -26,15 +27,20 @@ BLOCK = 2_000
 
 
 def sample_texts(docs: DataFrame, per_language: int, most_chars: int) -> dict[str, str]:
-    """Sample text of each language: at most ``per_language`` documents, chosen by hash.
+    """Sample text of each language: at most ``per_language`` different texts, chosen by hash.
 
-    Each gives one stretch of up to ``most_chars`` characters. The ranking is cut off before the
-    shuffle, so a language holding most documents costs no more than the others.
+    Each gives one stretch of up to ``most_chars`` characters, from a place that its hash chooses.
+    Only hashes are grouped and ranked, so neither copies nor a language holding most documents
+    cost more than the others.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = docs.where("lang is not null and length(text) > 0").select(
-        "lang", F.substring("text", 1, most_chars).alias("text")).withColumn(
-        "place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
+    hashed = docs.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("place"))
+    by_hash = Window.partitionBy("lang").orderBy("place")
+    chosen = stage(hashed.select("lang", "place").distinct().withColumn("rank", F.row_number().over(by_hash)).where(
+        F.col("rank") <= per_language).select("lang", "place"), "sample-hashes")
+    start = F.pmod("place", F.greatest(F.length("text") - most_chars, F.lit(0)) + 1) + 1
+    rows = hashed.join(chosen, ["lang", "place"]).select(
+        "lang", "place", F.substring("text", start.cast("int"), F.lit(most_chars)).alias("text")).groupBy("lang", "place").agg(
+        F.min("text").alias("text"))
     found: dict[str, list[str]] = {}
     for lang, text in rows.select("lang", "text").collect():
         found.setdefault(lang, []).append(text)

@@ -1,11 +1,12 @@
 """Learned text operators: held-out accuracy, exact token counts and kernel identities."""
 
 import os
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from ferry.llm.language import language_report
+from ferry.llm.language import language_report, sample_texts
 from ferry.llm.quality_model import quality_report, tree_rules
 from ferry.llm.tokens import count_tokens, stored_counts
 from ferry.llm.toxicity import fit_toxicity, kernel, score_texts, toxicity_report, training_texts
@@ -57,6 +58,14 @@ def test_copies_fill_no_training_sample(spark):
     assert len(found) == len(set(found)) == len(marks) == 20 and marks[found.index(first)] == 0
 
 
+def test_language_samples_are_different_texts_and_not_only_openings(spark):
+    # made-up texts: copies, and a header that all long texts share
+    texts = ["copied text"] * 50 + ["=" * 100 + f" body {n} " * 100 for n in range(20)]
+    sample = sample_texts(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"), 21, 80)["en"]
+    assert sample.count("copied text") == 1 and len(sample.split("\n")) == 21
+    assert len(set(re.findall(r"body \d+", sample))) > 10
+
+
 def test_tree_rules_are_paths():
     tree = ("Tree\n  If (feature 0 <= 1.5)\n   Predict: 0.0\n  Else (feature 0 > 1.5)\n   If (feature 2 <= 3.0)\n"
             "    Predict: 1.0\n   Else (feature 2 > 3.0)\n    Predict: 0.0\n")
