@@ -6,5 +6,6 @@
 ``messages``: parsing, compaction and checks of a message topic.
 ``words``: token counts over text lines.
 ``validation``: id, year and type checks before loading.
+``sqlview``: questions put to a table as SQL text.
 ``identity``: vehicle ids linked through shared plates.
 """

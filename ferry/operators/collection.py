@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.objectid import creation_seconds, lower_hex
-from ferry.operators.common import VEHICLE_FIELDS, q
+from ferry.operators.common import VEHICLE_FIELDS, flat_documents, id_text, q
 from ferry.session import stage
 
 
@@ -152,3 +152,15 @@ def feed_diff(feed: DataFrame, docs_flat: DataFrame) -> DataFrame:
               .when(F.col("feed_rows") == 0, "absent")
               .when(F.col("__all_agree"), "same").otherwise("changed"))
     return per_id.select("id", status.alias("status"), "feed_rows")
+
+
+def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every document of ``after``, flat, with its ``change`` against ``before``.
+
+    ``change`` is 'inserted', 'updated' (some field differs) or 'unchanged'.
+    """
+    old = before.select(id_text(before).alias("__old"), F.struct(*[q(c) for c in VEHICLE_FIELDS]).alias("__fields"))
+    new = flat_documents(after)
+    same = F.struct(*[q(c) for c in VEHICLE_FIELDS]).eqNullSafe(F.col("__fields"))
+    return new.join(old, F.col("oid") == F.col("__old"), "left").select(
+        *new.columns, F.when(F.col("__old").isNull(), "inserted").when(same, "unchanged").otherwise("updated").alias("change"))

@@ -12,11 +12,15 @@ of all messages still costs each task one partial row.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ferry.functions.jsonenc import record_json
 from ferry.functions.numbers import SIGNED_DIGITS
-from ferry.operators.common import VEHICLE_FIELDS
+from ferry.functions.objectid import KEY_TRIM_PATTERN
+from ferry.operators.common import VEHICLE_FIELDS, id_text
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 RECORD_FIELDS = ["_id"] + VEHICLE_FIELDS
@@ -243,3 +247,92 @@ def apply_changes(docs_flat: DataFrame, changes: DataFrame) -> DataFrame:
     kept = docs_flat.join(changes.select(F.col("oid").alias("__k")), F.col("oid") == F.col("__k"), "left_anti")
     upserts = changes.where(~F.col("deleted")).select("oid", *VEHICLE_FIELDS)
     return kept.unionByName(upserts)
+
+
+def offset_gaps(log: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """The ranges of offsets that a consumer skipped between two offsets it read.
+
+    ``log`` has a row for each read message (``topic``, ``partition``, ``offset``), in any order and
+    with repeats. A partition can be far larger than one task, so offsets are cut into blocks of
+    ``block``: gaps inside a block lie between neighbours there, and gaps over its edge between its
+    first offset and the last one of the block before.
+    """
+    read = log.select("topic", F.col("partition").cast("long"), "offset",
+                      F.floor(F.col("offset") / block).alias("block")).distinct()
+    inside = Window.partitionBy("topic", "partition", "block").orderBy("offset")
+    edges = read.groupBy("topic", "partition", "block").agg(F.min("offset").alias("offset"), F.max("offset").alias("last"))
+    between = Window.partitionBy("topic", "partition").orderBy("block")
+    steps = read.select("topic", "partition", F.lag("offset").over(inside).alias("before"), "offset").union(
+        edges.select("topic", "partition", F.lag("last").over(between), "offset"))
+    return steps.where(F.col("offset") > F.col("before") + 1).select(
+        "topic", "partition", (F.col("before") + 1).alias("first_offset"), (F.col("offset") - 1).alias("last_offset"))
+
+
+PLATE_FIELDS = ["oid", "make", "model", "year"]
+
+
+def plate_changes(parsed: DataFrame, block_seconds: int = 3600) -> DataFrame:
+    """The messages at which a plate was first seen, or its vehicle or one of its fields changed.
+
+    Plates are compared without outer white space and in upper case; messages are ordered by time,
+    topic, partition and offset. ``changed_fields`` names what differs from the message before.
+
+    One plate may be in a large share of all messages, so its history is cut into blocks of
+    ``block_seconds``. A block's first message is compared with the last one of the block before,
+    which comes from a small table of each block's last messages. ``parsed`` is read twice.
+    """
+    plate = F.translate(F.regexp_replace("licensePlate", KEY_TRIM_PATTERN, ""), ascii_lowercase, ascii_uppercase)
+    seen = parsed.where("status = 'ok'").select(
+        plate.alias("plate"), "timestamp", "topic", F.col("partition").cast("long"), "offset", *PLATE_FIELDS,
+        F.floor(F.unix_micros("timestamp") / (block_seconds * 1_000_000)).alias("block")).where("plate != ''")
+    order = ["timestamp", "topic", "partition", "offset"]
+    state = F.struct(*PLATE_FIELDS)
+    ends = seen.groupBy("plate", "block").agg(F.max(F.struct(*order, state.alias("state"))).alias("end"))
+    carried = ends.select("plate", "block", F.lag("end.state").over(Window.partitionBy("plate").orderBy("block")).alias("carried"))
+    before = F.coalesce(F.lag(state).over(Window.partitionBy("plate", "block").orderBy(*order)), F.col("carried"))
+    compared = seen.join(carried, ["plate", "block"]).withColumn("before", before)
+    differing = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), c) for c in PLATE_FIELDS]),
+                         lambda name: name.isNotNull())
+    first = F.col("before").isNull()
+    return compared.withColumn("changed_fields", F.when(first, F.array().cast("array<string>")).otherwise(differing)).where(
+        first | (F.size("changed_fields") > 0)).select("plate", *order, *PLATE_FIELDS, "changed_fields")
+
+
+def schema_breaks(log: DataFrame, parsed: DataFrame) -> DataFrame:
+    """How many messages of each sender fit the schema version that their header declares.
+
+    ``log`` holds the headers (``producer_id``, ``schema_version``) by ``topic``, ``partition`` and
+    ``offset``, possibly repeated; ``parsed`` comes from ``parse_messages`` with its ``__doc``.
+    Version '1' has a text id and a text year, version '2' an id object and a numeric year; the year
+    may be missing in both. Readable messages of any other version count as breaking.
+    """
+    doc = F.col("__doc")
+    id_kind, year_kind = _field_type(doc, "$._id"), F.coalesce(_field_type(doc, "$.year"), F.lit("VOID"))
+    number = year_kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | year_kind.startswith("DECIMAL")
+    version = (F.when((id_kind == "STRING") & year_kind.isin("STRING", "VOID"), "1")
+               .when(id_kind.startswith("OBJECT") & (number | (year_kind == "VOID")), "2"))
+    place = ["topic", "partition", "offset"]
+    read = parsed.select("topic", F.col("partition").cast("long"), "offset", "status", version.alias("fits"))
+    headers = log.select("topic", F.col("partition").cast("long"), "offset", "producer_id", "schema_version").distinct()
+    ok, fits = F.col("status") == "ok", F.coalesce(F.col("fits") == F.col("schema_version"), F.lit(False))
+    return headers.join(read, place).groupBy("producer_id", "schema_version").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("status") == "deleted").alias("deleted"),
+        F.count_if(F.col("status").isin("bad_utf8", "bad_json")).alias("unreadable"),
+        F.count_if(ok & fits).alias("fitting"), F.count_if(ok & ~fits).alias("breaking"))
+
+
+def resync_messages(winners: DataFrame, docs: DataFrame) -> DataFrame:
+    """The messages that bring a topic back in line with the collection: ``key_text``, ``reason``, ``value``.
+
+    ``winners`` holds the topic's newest change per id (``winning_changes``). ``reason`` is 'new' (never
+    published), 'restored' (deleted in the topic), 'changed' or 'removed' (no such document, so the
+    message is a deletion without a value).
+    """
+    stored = docs.select(id_text(docs).alias("__oid"), F.struct(*VEHICLE_FIELDS).alias("__own"),
+                         record_json(*RECORD_FIELDS).alias("value"))
+    both = winners.join(stored, F.col("oid") == F.col("__oid"), "full_outer")
+    reason = (F.when(F.col("oid").isNull(), "new")
+              .when(F.col("__oid").isNull(), F.when(~F.col("deleted"), "removed"))
+              .when(F.col("deleted"), "restored")
+              .when(~F.struct(*[F.col(c) for c in VEHICLE_FIELDS]).eqNullSafe(F.col("__own")), "changed"))
+    return both.select(F.coalesce("__oid", "oid").alias("key_text"), reason.alias("reason"), "value").where("reason is not null")

@@ -24,6 +24,7 @@ from ferry.functions.numbers import strict_int
 from ferry.functions.objectid import is_object_id, normalize_object_id, LOWER_OBJECT_ID_PATTERN
 from ferry.operators.common import VEHICLE_FIELDS, flat_documents, id_text, q
 from ferry.operators.repeats import COUNT, count_repeats, give_back_repeats
+from ferry.session import stage
 
 
 def distinct_keys(keys: DataFrame, key_col: str = "_id") -> DataFrame:
@@ -169,3 +170,53 @@ def listed_per_make(docs: DataFrame, keys: DataFrame, key_col: str = "_id") -> D
         F.sum(F.when(is_listed, 1).otherwise(0)).cast("bigint").alias("listed"),
         F.sum(F.when(is_listed, 0).otherwise(1)).cast("bigint").alias("unlisted"),
     )
+
+
+def routes_per_list(keys: DataFrame, docs: DataFrame, key_col: str = "_id", file_col: str = "list_file",
+                    hottest: int = 10) -> DataFrame:
+    """Matched and missing key rows per key-list file, and for the keys listed most often.
+
+    ``scope`` is 'list' (``name`` is the file) or 'hot_key' (``name`` is the key, ``list_files`` the
+    files that list it, sorted). Rows are counted once per file and key, looked up, and written;
+    both grains are sums over that table.
+    """
+    counted = keys.groupBy(q(file_col).alias("file"), q(key_col).alias("key")).agg(F.count("*").alias("n"))
+    ids = docs.select(id_text(docs).alias("__oid"))
+    found = F.col("__oid").isNotNull()
+    routed = stage(counted.join(ids, same_id(docs, F.col("key"), "__oid"), "left").select(
+        "file", "key", F.when(found, F.col("n")).otherwise(0).alias("matched"),
+        F.when(found, 0).otherwise(F.col("n")).alias("missing")), "routes-per-list")
+    sums = [F.sum("matched").alias("matched"), F.sum("missing").alias("missing")]
+    per_list = routed.groupBy("file").agg(*sums).select(
+        F.lit("list").alias("scope"), F.col("file").alias("name"), "matched", "missing",
+        F.lit(None).cast("array<string>").alias("list_files"))
+    hot = routed.where("key is not null").groupBy("key").agg(*sums).orderBy(
+        F.desc(F.col("matched") + F.col("missing")), "key").limit(hottest)
+    # the hottest keys are few, so their files can be gathered: one entry for each list
+    files = routed.join(F.broadcast(hot.select("key")), "key").groupBy("key").agg(
+        F.sort_array(F.collect_set("file")).alias("list_files"))
+    return per_list.union(hot.join(files, "key").select(F.lit("hot_key"), "key", "matched", "missing", "list_files"))
+
+
+def suggested_ids(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
+    """For each distinct key without a document, the document it was probably meant to name.
+
+    A key is tidied (outer white space removed, A-F lower-cased) and compared with the beginning of
+    every id. ``candidates`` counts the documents that fit; ``suggested_oid`` is the id if just one does.
+
+    No key is compared with all ids: the ids are cut to each length that a tidied key has, and equal
+    beginnings are counted with their smallest id before they meet the keys. A short beginning that
+    very many ids share is one row then. There are no more lengths than the longest id has characters.
+    """
+    ids = docs.select(id_text(docs).alias("oid"))
+    listed = keys.where(q(key_col).isNotNull()).groupBy(q(key_col).alias("key_id")).agg(F.count("*").alias("times_listed"))
+    missing = stage(listed.join(ids, same_id(docs, F.col("key_id"), "oid"), "left_anti").withColumn(
+        "tidy", normalize_object_id("key_id")), "missing-keys")
+    longest = ids.agg(F.max(F.length("oid"))).first()[0] or 0
+    lengths = [row[0] for row in missing.select(F.length("tidy")).distinct().collect() if 0 < row[0] <= longest]
+    starts = ids.select("oid", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length")).where(
+        F.length("oid") >= F.col("length")).groupBy(F.expr("left(oid, length)").alias("tidy")).agg(
+        F.count("*").alias("candidates"), F.min("oid").alias("first"))
+    return missing.join(starts, "tidy", "left").select(
+        "key_id", "times_listed", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("first")).alias("suggested_oid"))

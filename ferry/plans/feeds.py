@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ferry.endpoints import collection_files, topic_files
 from ferry.operators import records, validation
 from ferry.operators.common import RECORD_COLUMNS
+from ferry.operators.sqlview import query_table
 from ferry.plans import jobs
 from ferry.plans.sqltext import record_json_sql
 from ferry.plans.tables import flat_docs, feed_rows
@@ -104,6 +105,24 @@ def feed_collection_diff(spark: SparkSession, folder: str) -> DataFrame:
     return feed_diff(feed_rows(spark, folder), flat_docs(spark, folder))
 
 
+#: How far the feeds agree on each make: its distinct records, and those that occur exactly three times.
+AGREEMENT_PER_MAKE = """
+SELECT make, count(*) AS records, count_if(times = 3) AS common
+FROM (SELECT _id, licensePlate, make, model, year, count(*) AS times FROM feeds GROUP BY ALL)
+GROUP BY make
+"""
+
+
+def query_feeds(spark: SparkSession, folder: str, question: str) -> DataFrame:
+    """The answer to a question put as SQL text, which names the feed rows ``feeds``."""
+    return query_table(feed_rows(spark, folder), "feeds", question)
+
+
+def agreement_per_make(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct records the feeds hold for each make, and how many of them are common."""
+    return query_feeds(spark, folder, AGREEMENT_PER_MAKE)
+
+
 # Reference SQL (DuckDB, over the tables registered as views).
 _REC = "_id, licensePlate, make, model, year"
 
@@ -179,3 +198,8 @@ SELECT coalesce(fa.id, d.id) AS id,
        coalesce(fa.n, 0) AS feed_rows
 FROM fa FULL OUTER JOIN d ON fa.id = d.id
 """
+
+RECORDS_AGREED_PER_MAKE_SQL = f"""
+SELECT make, count(*) AS records, count(*) FILTER (WHERE n = 3) AS common
+FROM (SELECT {_REC}, count(*) AS n FROM car_files GROUP BY ALL) GROUP BY make
+"""

@@ -20,7 +20,7 @@ from ferry.functions.objectid import new_object_id, wrap_object_id
 from ferry.operators import reconcile, records
 from ferry.operators.common import RECORD_COLUMNS, VEHICLE_FIELDS, q
 from ferry.session import stage
-from ferry.sinks.collection import upsert_by_key, write_collection
+from ferry.sinks.collection import replace_collection, upsert_by_key, write_collection
 from ferry.sinks.files import csv_write
 from ferry.sinks.topic import publish
 from ferry.sources.collection import read_collection
@@ -135,7 +135,7 @@ def csv_to_collection(spark: SparkSession, source, collection: Endpoint, cols: l
             raise
         stored = None
     merged = latest if stored is None else upsert_by_key(stored, latest, "__k")
-    write_collection(stage(merged.drop("__k"), "collection-merge"), collection, "overwrite")
+    replace_collection(merged.drop("__k"), collection)
     return docs
 
 

@@ -52,6 +52,16 @@ def unlisted_records_per_make(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.listed_per_make(docs(spark, folder), key_rows(spark, folder))
 
 
+def keys_routed_per_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys found and missing per key-list file, and the files that list each of the ten hottest keys."""
+    return reconcile.routes_per_list(key_rows(spark, folder), docs(spark, folder))
+
+
+def suggest_ids_for_missing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that each missing key was probably meant to name: padded, upper-case or cut-short ids."""
+    return reconcile.suggested_ids(key_rows(spark, folder), docs(spark, folder))
+
+
 def validate_object_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Check every key for ObjectId form; valid keys become the clean list, the others
     go to quarantine with their reason."""
@@ -155,3 +165,22 @@ WHERE d._id.oid NOT IN (SELECT _id FROM lookup_keys WHERE _id IS NOT NULL)
 """
 
 KEY_COLUMN_SQL = "SELECT _id FROM lookup_keys"
+
+KEY_ROUTES_PER_LIST_SQL = """
+WITH k AS (SELECT k.list_file, k._id AS key, d._id IS NOT NULL AS found FROM lookup_keys k LEFT JOIN car_docs d ON k._id = d._id.oid)
+SELECT 'list' AS scope, list_file AS name, count(*) FILTER (WHERE found) AS matched,
+       count(*) FILTER (WHERE NOT found) AS missing, NULL AS list_files
+FROM k GROUP BY list_file
+UNION ALL
+(SELECT 'hot_key', key, count(*) FILTER (WHERE found), count(*) FILTER (WHERE NOT found), list_sort(list(DISTINCT list_file))
+ FROM k WHERE key IS NOT NULL GROUP BY key ORDER BY count(*) DESC, key LIMIT 10)
+"""
+
+IDS_WITH_PREFIX_SQL = r"""
+WITH k AS (SELECT _id AS key_id, count(*) AS times_listed,
+                  translate(regexp_replace(_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), 'ABCDEF', 'abcdef') AS tidy
+           FROM lookup_keys WHERE _id IS NOT NULL AND _id NOT IN (SELECT _id.oid FROM car_docs) GROUP BY _id)
+SELECT key_id, times_listed, count(d._id) AS candidates, CASE WHEN count(d._id) = 1 THEN min(d._id.oid) END AS suggested_oid
+FROM k LEFT JOIN car_docs d ON tidy <> '' AND starts_with(d._id.oid, tidy)
+GROUP BY key_id, times_listed
+"""

@@ -42,3 +42,13 @@ def text_lines(spark: SparkSession, folder: str) -> DataFrame:
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The message topic as read back from the broker."""
     return read_table(spark, folder, "topic_messages")
+
+
+def consumer_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What a consumer recorded for each message it read, with the message's header fields."""
+    return read_table(spark, folder, "consumer_log")
+
+
+def transfer_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic of plate transfers as read back from the broker."""
+    return read_table(spark, folder, "transfer_messages")

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferry.endpoints import collection_files
+from ferry.endpoints import Endpoint, collection_files, topic_files
 from ferry.functions.objectid import wrap_object_id
 from ferry.operators import collection as coll
 from ferry.operators import messages
 from ferry.operators.common import VEHICLE_FIELDS
-from ferry.plans.tables import flat_docs, topic_messages
+from ferry.plans.tables import consumer_log, docs, flat_docs, topic_messages, transfer_messages
 from ferry.session import scratch_path, stage
 from ferry.sinks.collection import write_collection
 from ferry.sinks.files import csv_write
+from ferry.sinks.topic import publish
 from ferry.sources.collection import read_collection
 from ferry.sources.files import LOSSLESS_CSV_READ, csv_scan
 
@@ -117,6 +118,41 @@ def topic_collection_drift(spark: SparkSession, folder: str) -> DataFrame:
     return coll.field_drift(latest, flat_docs(spark, folder))
 
 
+def resync_topic(topic_rows: DataFrame, docs: DataFrame, topic: Endpoint) -> DataFrame:
+    """Publish, with their keys, the messages that ``topic_rows`` lack to yield the collection; returns them.
+
+    Once they are in the topic, another run finds nothing to publish.
+    """
+    parsed = messages.upsert_candidates(messages.parse_messages(topic_rows).drop("__doc"))
+    missing = stage(messages.resync_messages(messages.winning_changes(parsed.where("candidate")), docs), "resync-messages")
+    publish(missing.select(F.col("key_text").alias("key"), "value"), topic)
+    return missing
+
+
+def resync_topic_with_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents and deletions that were published to bring the topic in line with the collection."""
+    out = scratch_path(spark, "resync-topic")
+    return resync_topic(topic_messages(spark, folder), docs(spark, folder), topic_files(f"{out}/topic"))
+
+
+def plate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each licence plate through both topics: the vehicles that carried it, and when their fields changed."""
+    columns = ["topic", F.col("partition").cast("long"), "offset", "timestamp", "status", "oid", *VEHICLE_FIELDS]
+    parsed = [messages.parse_messages(table(spark, folder)).select(*columns) for table in (topic_messages, transfer_messages)]
+    return messages.plate_changes(stage(parsed[0].union(parsed[1]).where("status = 'ok' and licensePlate is not null"),
+                                        "plate-messages"))
+
+
+def offset_gap_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every range of offsets that the consumer skipped, so that it can fetch exactly those again."""
+    return messages.offset_gaps(consumer_log(spark, folder))
+
+
+def producer_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender and declared schema version: messages that fit it and messages that break it."""
+    return messages.schema_breaks(consumer_log(spark, folder), messages.parse_messages(topic_messages(spark, folder)))
+
+
 # Reference SQL (DuckDB, over the tables registered as views; timestamps in UTC).
 NEWEST_PER_KEY_SQL = """
 SELECT topic, decode(key) AS key_text, "partition", "offset", "timestamp", value FROM (
@@ -162,3 +198,10 @@ FROM topic_messages GROUP BY ALL
 """
 
 DISTINCT_MESSAGES_SQL = "SELECT DISTINCT topic, key, value FROM topic_messages"
+
+UNREAD_OFFSETS_SQL = """
+SELECT topic, "partition", "before" + 1 AS first_offset, "offset" - 1 AS last_offset FROM (
+  SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS "before"
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM consumer_log))
+WHERE "offset" > "before" + 1
+"""

@@ -2,8 +2,8 @@
 
 With the ``mongodb`` connector, rows that carry ``_id`` replace the stored
 document with that id and rows without one are inserted with a generated id;
-that is the connector's own behaviour. A collection kept as files is written
-whole; ``upsert_by_key`` builds the merged table for it.
+that is the connector's own behaviour. A collection kept as files is replaced
+whole, by a new version beside the old one; ``upsert_by_key`` builds the merged table for it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.endpoints import Endpoint
+from ferry.snapshots import newest_snapshot, write_snapshot
 
 
 def write_collection(df: DataFrame, endpoint: Endpoint, mode: str | None = None) -> None:
@@ -30,6 +31,18 @@ def write_collection(df: DataFrame, endpoint: Endpoint, mode: str | None = None)
         writer.save()
 
 
+def replace_collection(df: DataFrame, endpoint: Endpoint, number: int | None = None) -> None:
+    """Store ``df`` as the new version of a collection of files, then switch to it.
+
+    ``df`` may read the current version. If the write fails, that one stays in use. Versions are
+    numbered on from the newest unless a ``number`` is given.
+    """
+    if number is None:
+        newest = newest_snapshot(df.sparkSession, endpoint.path)
+        number = 0 if newest is None else newest + 1
+    write_snapshot(df, endpoint.path, number, endpoint.format)
+
+
 def upsert_by_key(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The stored table with every key present in ``updates`` replaced by its update.
 

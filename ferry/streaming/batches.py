@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-BATCH_COLUMN = "batch_id"
+from ferry.endpoints import Endpoint
+from ferry.sinks.collection import replace_collection
+from ferry.snapshots import BATCH_COLUMN, newest_snapshot
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, format: str = "parquet") -> None:
@@ -21,19 +22,10 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a complete snapshot, then record its batch as published.
-
-    The record is a table of its own, so an empty snapshot counts as well and a half-written one does not.
-    """
-    write_batch(df, f"{path}/snapshots", batch_id)
-    write_batch(df.sparkSession.range(1), f"{path}/published", batch_id)
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest published snapshot under ``path``, which may be none."""
-    newest = read_batches(spark, f"{path}/published").agg(F.max(BATCH_COLUMN)).first()[0]
-    return spark.read.parquet(f"{path}/snapshots/{BATCH_COLUMN}={newest}")
+def start_collection(docs: DataFrame, collection: Endpoint) -> None:
+    """Store ``docs`` as a stream's starting state, before its first batch, unless that was done before."""
+    if newest_snapshot(docs.sparkSession, collection.path) is None:
+        replace_collection(docs, collection, -1)
 
 
 def run_until_idle(query) -> None:

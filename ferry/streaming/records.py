@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ferry.operators import reconcile, words
 from ferry.operators.common import RECORD_COLUMNS, q
 from ferry.sinks.files import csv_write
-from ferry.streaming.batches import write_batch, write_snapshot
+from ferry.snapshots import write_snapshot
+from ferry.streaming.batches import write_batch
 
 
 def common_rows(spark: SparkSession, source_dir: str, schema, out_path: str, checkpoint: str,

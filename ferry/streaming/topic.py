@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.endpoints import Endpoint
+from ferry.functions.objectid import wrap_object_id
 from ferry.operators import messages
-from ferry.operators.common import VEHICLE_FIELDS
+from ferry.operators.common import VEHICLE_FIELDS, flat_documents
+from ferry.sinks.collection import replace_collection
+from ferry.snapshots import latest_snapshot
 from ferry.sources.topic import read_topic_stream
-from ferry.streaming.batches import write_batch
+from ferry.streaming.batches import start_collection, write_batch
 
 PARSED = ["topic", "partition", "offset", "key_text", "status", "oid"] + VEHICLE_FIELDS
 
@@ -85,35 +88,32 @@ def compacted_view(changes: DataFrame) -> DataFrame:
                     F.col("m.__ts").alias("timestamp"), F.col("m.value").alias("value")))
 
 
-def topic_to_collection(spark: SparkSession, topic: Endpoint, changes_path: str, quarantine_path: str,
-                        checkpoint: str, trigger: dict | None = None, max_files_per_trigger=None):
+def topic_to_collection(spark: SparkSession, topic: Endpoint, docs: DataFrame, collection: Endpoint,
+                        quarantine_path: str, checkpoint: str, trigger: dict | None = None, max_files_per_trigger=None):
     """Apply the topic's updates and deletions to the collection as they arrive.
 
-    Two queries share the parsed stream: one keeps the winning change per id in
-    checkpointed state (newest timestamp, then partition, then offset) and
-    appends changed winners under their batch id; the other appends messages
-    that cannot change the collection to quarantine through the exactly-once
-    file sink. Returns both started queries.
+    ``collection`` is a folder of files that this stream alone writes; it starts as ``docs``, whose
+    ids are ObjectIds. Two queries share the parsed stream. One keeps the winning change per id in
+    checkpointed state (newest timestamp, then partition, then offset); each batch applies the
+    winners it changed to the version before it and stores the result as the next. A repeated batch
+    replaces its own version. The other query appends unreadable messages to quarantine through
+    the exactly-once file sink. Returns both started queries.
     """
     parsed = messages.upsert_candidates(
         messages.parse_messages(read_topic_stream(spark, topic, max_files_per_trigger)).drop("__doc"))
     cands = parsed.where("candidate").withColumn("deleted", F.col("status") == "deleted")
     winners = cands.groupBy("key_text").agg(F.max(_newest_struct(["deleted"] + VEHICLE_FIELDS)).alias("m"))
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes_path, batch_id)
-
-    changes_q = (winners.writeStream.outputMode("update").foreachBatch(emit)
-                 .option("checkpointLocation", f"{checkpoint}/changes").trigger(**_trigger(trigger)).start())
-    quarantine_q = (parsed.where(~F.col("candidate")).drop("candidate").writeStream.format("parquet")
-                    .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint}/quarantine")
-                    .trigger(**_trigger(trigger)).start())
-    return changes_q, quarantine_q
-
-
-def collection_after(docs_flat: DataFrame, changes: DataFrame) -> DataFrame:
-    """The collection after all emitted changes (the newest change per id wins)."""
-    final = changes.groupBy("key_text").agg(F.max("m").alias("m"))
-    winners = final.select(F.col("key_text").alias("oid"), F.col("m.deleted").alias("deleted"),
-                           *[F.col(f"m.{c}").alias(c) for c in VEHICLE_FIELDS])
-    return messages.apply_changes(docs_flat, winners)
+    start_collection(docs, collection)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select(F.col("key_text").alias("oid"), "m.deleted", *[f"m.{c}" for c in VEHICLE_FIELDS])
+        stored = latest_snapshot(batch.sparkSession, collection.path, batch_id, collection.format)
+        merged = messages.apply_changes(flat_documents(stored), changes)
+        replace_collection(merged.select(wrap_object_id("oid").alias("_id"), *VEHICLE_FIELDS), collection, batch_id)
+
+    upsert_q = (winners.writeStream.outputMode("update").foreachBatch(upsert)
+                .option("checkpointLocation", f"{checkpoint}/changes").trigger(**_trigger(trigger)).start())
+    quarantine_q = (parsed.where(F.col("status").isin("bad_utf8", "bad_json")).drop("candidate")
+                    .writeStream.format("parquet").option("path", quarantine_path)
+                    .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**_trigger(trigger)).start())
+    return upsert_q, quarantine_q

@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["car_docs", "car_files", "lookup_keys", "text_lines", "topic_messages"]
+TABLES = ["car_docs", "car_files", "lookup_keys", "text_lines", "topic_messages", "consumer_log",
+          "transfer_messages"]
 
 
 def duck(folder: str):

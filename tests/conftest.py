@@ -6,7 +6,8 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["car_docs", "car_files", "lookup_keys", "text_lines", "topic_messages"]
+TABLES = ["car_docs", "car_files", "lookup_keys", "text_lines", "topic_messages", "consumer_log",
+          "transfer_messages"]
 
 
 @pytest.fixture(scope="session")

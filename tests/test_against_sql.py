@@ -15,6 +15,8 @@ CASES = [
     (keylists.duplicate_keys, keylists.KEYS_LISTED_TWICE_SQL),
     (keylists.unlisted_records_per_make, keylists.LISTED_DOCUMENTS_PER_MAKE_SQL),
     (keylists.reconcile_unlisted_records, keylists.DOCUMENT_ROUTES_SQL),
+    (keylists.keys_routed_per_list, keylists.KEY_ROUTES_PER_LIST_SQL),
+    (keylists.suggest_ids_for_missing_keys, keylists.IDS_WITH_PREFIX_SQL),
     (keylists.copy_csv, keylists.KEY_COLUMN_SQL),
     (feeds.row_occurrence_counts, feeds.RECORD_COUNTS_SQL),
     (feeds.distinct_rows, feeds.DISTINCT_RECORDS_SQL),
@@ -42,6 +44,8 @@ CASES = [
     (topic.late_messages, topic.LATE_MESSAGES_SQL),
     (topic.hot_message_keys, topic.TOP_TEN_KEYS_SQL),
     (topic.message_counts_by_hour, topic.HOURLY_COUNTS_SQL),
+    (topic.offset_gap_ranges, topic.UNREAD_OFFSETS_SQL),
+    (feeds.agreement_per_make, feeds.RECORDS_AGREED_PER_MAKE_SQL),
     (text.word_count_table, text.TOKEN_COUNTS_SQL),
     (text.word_count_per_file, text.TOKEN_COUNTS_PER_FILE_SQL),
     (text.word_file_counts, text.FILES_PER_TOKEN_SQL),

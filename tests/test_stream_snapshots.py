@@ -1,6 +1,7 @@
 """The common-records stream over restarts."""
 
-from ferry.streaming.batches import latest_snapshot, run_until_idle
+from ferry.snapshots import latest_snapshot
+from ferry.streaming.batches import run_until_idle
 from ferry.streaming.records import common_rows
 
 
