@@ -7,6 +7,8 @@ with a null ``oid``), so validity is always tested on the text.
 
 from __future__ import annotations
 
+from random import getrandbits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,8 +55,9 @@ def creation_seconds(c) -> Column:
 
 
 def new_object_id() -> Column:
-    """A fresh id per row: 8 hex digits of the current second, then 16 of a row id
-    that is unique within the DataFrame (partition index and row position)."""
+    """A fresh id per row: 8 hex digits of the current second, then 16 of a row id that is unique
+    within the DataFrame. The row ids start from a random pattern, so that two runs within one
+    second don't give the same ones."""
     seconds = F.lpad(F.lower(F.hex(F.unix_timestamp(F.current_timestamp()))), 8, "0")
-    row = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
+    row = F.lpad(F.lower(F.hex(F.monotonically_increasing_id().bitwiseXOR(F.lit(getrandbits(63))))), 16, "0")
     return F.concat(seconds, row)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from ferry.functions.jsonenc import record_json
 from ferry.functions.numbers import strict_int
@@ -27,16 +27,21 @@ from ferry.operators.repeats import COUNT, count_repeats, give_back_repeats
 from ferry.session import stage
 
 
-def distinct_keys(keys: DataFrame, key_col: str = "_id") -> DataFrame:
-    """The distinct non-null key texts, as ``__key`` (combined map-side before the shuffle)."""
-    return keys.select(q(key_col).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+def named_id(docs: DataFrame, key: Column) -> Column:
+    """The id text that a key names: the key itself, or with numeric ids its number (null if it is none)."""
+    if isinstance(docs.schema["_id"].dataType, IntegralType):
+        return strict_int(key, trim_spaces=True, bits=64).cast("string")
+    return key
 
 
 def same_id(docs: DataFrame, key: Column, doc_id: str) -> Column:
-    """Whether a key text names the document whose ``_id`` is in the column ``doc_id``."""
-    if isinstance(docs.schema["_id"].dataType, IntegralType):
-        return strict_int(key, trim_spaces=True, bits=64) == F.col(doc_id).cast("bigint")
-    return key == F.col(doc_id)
+    """Whether a key text names the document whose id text is in the column ``doc_id``."""
+    return named_id(docs, key) == F.col(doc_id)
+
+
+def distinct_keys(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
+    """The distinct ids that the keys name, as ``__key`` (combined map-side before the shuffle)."""
+    return keys.select(named_id(docs, q(key_col)).alias("__key")).where(F.col("__key").isNotNull()).distinct()
 
 
 def keys_left_outer(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
@@ -80,7 +85,7 @@ def route_documents(keys: DataFrame, docs: DataFrame, key_col: str = "_id", keep
 def documents_named(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
     """Each document named by at least one key, once (semi join on the distinct keys)."""
     flat = flat_documents(docs)
-    return flat.join(distinct_keys(keys, key_col), flat["oid"] == F.col("__key"), "left_semi")
+    return flat.join(distinct_keys(keys, docs, key_col), flat["oid"] == F.col("__key"), "left_semi")
 
 
 def both_directions(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> DataFrame:
@@ -93,7 +98,7 @@ def both_directions(keys: DataFrame, docs: DataFrame, key_col: str = "_id") -> D
     counted = (keys.where(q(key_col).isNotNull()).groupBy(q(key_col).alias("__key"))
                .agg(F.count(F.lit(1)).alias("times_listed")))
     ids = docs.select(id_text(docs).alias("__oid"))
-    joined = counted.join(ids, F.col("__key") == F.col("__oid"), "full_outer")
+    joined = counted.join(ids, same_id(docs, F.col("__key"), "__oid"), "full_outer")
     return joined.select(
         F.coalesce("__key", "__oid").alias("id"),
         F.when(F.col("__key").isNull(), "unlisted")
@@ -106,15 +111,16 @@ def normalized_routes(keys: DataFrame, docs: DataFrame, key_col: str = "_id",
                       extra_cols: list[str] | None = None) -> DataFrame:
     """Key rows reconciled after trimming outer white space and lower-casing A-F.
 
-    ``route`` is 'invalid' (null or not 24 lower-case hex digits after tidying),
-    'matched' or 'missing'; ``oid`` is the matched document's id.
+    ``route`` is 'invalid' (null, or not 24 lower-case hex digits after tidying where ids are
+    ObjectIds, or no number where they are numbers), 'matched' or 'missing'; ``oid`` is the matched document's id.
     """
     extra = [q(c) for c in (extra_cols or [])]
     tidy = keys.select(*extra, q(key_col).alias("key_id"),
                        normalize_object_id(q(key_col)).alias("norm_id"))
     ids = docs.select(id_text(docs).alias("__oid"))
-    joined = count_repeats(tidy).join(ids, F.col("norm_id") == F.col("__oid"), "left_outer")
-    valid = F.col("norm_id").rlike(LOWER_OBJECT_ID_PATTERN)
+    joined = count_repeats(tidy).join(ids, same_id(docs, F.col("norm_id"), "__oid"), "left_outer")
+    valid = F.col("norm_id").rlike(LOWER_OBJECT_ID_PATTERN) if isinstance(docs.schema["_id"].dataType, StructType) \
+        else named_id(docs, F.col("norm_id")).isNotNull()
     return give_back_repeats(joined.select(
         *extra, "key_id", "norm_id",
         F.when(F.col("norm_id").isNull() | ~valid, "invalid")
@@ -131,7 +137,7 @@ def key_list_profile(keys: DataFrame, docs: DataFrame, key_col: str = "_id",
     """
     per_key = keys.groupBy(q(file_col), q(key_col).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
     ids = docs.select(id_text(docs).alias("__oid"))
-    joined = per_key.join(ids, F.col("__key") == F.col("__oid"), "left_outer")
+    joined = per_key.join(ids, same_id(docs, F.col("__key"), "__oid"), "left_outer")
     n = F.col("__n")
     key = F.col("__key")
     rows = F.sum(n)
@@ -161,7 +167,7 @@ def repeated_keys(keys: DataFrame, key_col: str = "_id", file_col: str = "list_f
 
 def listed_per_make(docs: DataFrame, keys: DataFrame, key_col: str = "_id") -> DataFrame:
     """Per make: documents, listed documents and unlisted documents."""
-    listed = distinct_keys(keys, key_col)
+    listed = distinct_keys(keys, docs, key_col)
     d = docs.select(id_text(docs).alias("__oid"), "make")
     joined = d.join(listed, F.col("__oid") == F.col("__key"), "left_outer")
     is_listed = F.col("__key").isNotNull()

@@ -18,7 +18,7 @@ from ferry.endpoints import Endpoint
 from ferry.functions.jsonenc import record_json, row_json
 from ferry.functions.objectid import new_object_id, wrap_object_id
 from ferry.operators import reconcile, records
-from ferry.operators.common import RECORD_COLUMNS, VEHICLE_FIELDS, q
+from ferry.operators.common import RECORD_COLUMNS, VEHICLE_FIELDS, id_text, q
 from ferry.session import stage
 from ferry.sinks.collection import replace_collection, upsert_by_key, write_collection
 from ferry.sinks.files import csv_write
@@ -141,13 +141,13 @@ def csv_to_collection(spark: SparkSession, source, collection: Endpoint, cols: l
 
 def collection_to_csv(spark: SparkSession, docs, out_path: str, partition_by: list[str] | None = None,
                       writers_per_value: int = 16, max_records_per_file: int = 1_000_000) -> None:
-    """Export documents with the ObjectId flattened to its hex text.
+    """Export documents with their id as text, whether it is an ObjectId or a plain value.
 
     With ``partition_by`` each value gets its own sub-folder, written by at most
     ``writers_per_value`` tasks, with files of at most ``max_records_per_file`` rows.
     """
     d = _collection(spark, docs)
-    flat = d.select(F.col("_id").getField("oid").cast("string").alias("_id"), *[q(c) for c in VEHICLE_FIELDS])
+    flat = d.select(id_text(d).alias("_id"), *[q(c) for c in VEHICLE_FIELDS])
     if partition_by:
         flat = flat.select(*[c for c in flat.columns if c not in partition_by], *partition_by)
         csv_write(flat, out_path, partition_by=partition_by, writers_per_value=writers_per_value,

@@ -1,9 +1,9 @@
 """CSV folder writer.
 
 The default save mode refuses an existing folder. ``lossless`` (the default)
-writes a null marker distinct from the empty string, doubles quotes and keeps
-leading and trailing spaces, so the folder reads back to the same rows with
-``ferry.sources.LOSSLESS_CSV_READ``; Spark's plain defaults trim spaces and
+writes a null marker that no text can look like (``ferry.functions.csvtext``), doubles
+quotes and keeps leading and trailing spaces, so the folder reads back to the same rows with
+``csv_scan`` and ``ferry.sources.LOSSLESS_CSV_READ``; Spark's plain defaults trim spaces and
 lose null rows of one-column tables.
 """
 
@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferry.functions.csvtext import NULL_MARK, map_texts, marked
+
 LOSSLESS_CSV_WRITE = {
-    "nullValue": "\\N",
+    "nullValue": NULL_MARK,
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -40,6 +42,8 @@ def csv_write(df: DataFrame, path: str, mode: str = "errorifexists", files: int
     elif partition_by and writers_per_value:
         bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(writers_per_value))
         df = df.repartition(*[F.col(f"`{c}`") for c in partition_by], bucket)
+    if lossless:
+        df = map_texts(df, lambda name, text: marked(text, empty=name in (partition_by or [])))
     writer = df.write.mode(mode).option("header", "true")
     if lossless:
         writer = writer.options(**LOSSLESS_CSV_WRITE)

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.functions.csvtext import NULL_MARK, map_texts, unmarked
+
 # Options that read back exactly what the lossless writer wrote: a null marker
 # distinct from the empty string, doubled quotes, and records spanning lines.
-LOSSLESS_CSV_READ = {"nullValue": "\\N", "escape": '"', "multiLine": "true"}
+LOSSLESS_CSV_READ = {"nullValue": NULL_MARK, "escape": '"', "multiLine": "true"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_back(df: DataFrame, options: dict) -> DataFrame:
+    """Rows just read with these options; those of ``LOSSLESS_CSV_READ`` also take the writer's marks off the texts."""
+    return map_texts(df, lambda name, text: unmarked(text)) if options.get("nullValue") == NULL_MARK else df
+
+
+def csv_stream(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+    """The rows of headed CSV files as the files arrive in ``path``."""
+    return read_back(spark.readStream.schema(schema).option("header", "true").options(**options).csv(path), options)
+
+
 def csv_scan(spark: SparkSession, path: str, infer: bool = False, schema=None,
              **options) -> DataFrame:
     """Read CSV with a header; all columns text unless ``infer`` or a schema is given."""
@@ -28,7 +40,7 @@ def csv_scan(spark: SparkSession, path: str, infer: bool = False, schema=None,
         reader = reader.schema(schema)
     elif infer:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return read_back(reader.csv(path), options)
 
 
 def csv_scan_dir(spark: SparkSession, path: str, file_column: str | None = None,

@@ -14,6 +14,7 @@ from ferry.operators.validation import feed_row_check
 from ferry.session import stage
 from ferry.sinks.collection import replace_collection
 from ferry.snapshots import latest_snapshot
+from ferry.sources.files import csv_stream
 from ferry.streaming.batches import BATCH_COLUMN, read_batches, start_collection, write_batch
 
 
@@ -54,8 +55,7 @@ def feeds_into_collection(spark: SparkSession, source_dir: str, schema, docs: Da
     it lies under the batch's number and follows from earlier batches only, so a repeated batch
     replaces its own output.
     """
-    rows = (spark.readStream.schema(schema).option("header", "true").options(**(csv_options or {})).csv(source_dir))
-    checked = feed_row_check(rows)
+    checked = feed_row_check(csv_stream(spark, source_dir, schema, **(csv_options or {})))
     start_collection(docs, collection)
 
     def settle(batch: DataFrame, batch_id: int) -> None:

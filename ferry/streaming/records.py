@@ -9,6 +9,7 @@ from ferry.operators import reconcile, words
 from ferry.operators.common import RECORD_COLUMNS, q
 from ferry.sinks.files import csv_write
 from ferry.snapshots import write_snapshot
+from ferry.sources.files import csv_stream
 from ferry.streaming.batches import write_batch
 
 
@@ -23,8 +24,7 @@ def common_rows(spark: SparkSession, source_dir: str, schema, out_path: str, che
     snapshot below ``out_path``; ``latest_snapshot`` reads the newest one.
     Returns the started query.
     """
-    rows = (spark.readStream.schema(schema).option("header", "true").options(**(csv_options or {}))
-            .csv(source_dir))
+    rows = csv_stream(spark, source_dir, schema, **(csv_options or {}))
     counts = rows.groupBy(*[q(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -44,8 +44,7 @@ def reconcile_keys(spark: SparkSession, keys_dir: str, schema, docs: DataFrame,
     written once to the ledger, and from there matched values are appended to
     the topic folder and missing keys to the CSV folder, each under the batch id.
     """
-    keys = (spark.readStream.schema(schema).option("header", "true").options(**(csv_options or {}))
-            .csv(keys_dir))
+    keys = csv_stream(spark, keys_dir, schema, **(csv_options or {}))
 
     def route(batch: DataFrame, batch_id: int) -> None:
         write_batch(reconcile.route_keys(batch, docs, key_col), ledger_path, batch_id)
