@@ -11,7 +11,9 @@ so they bring few unrelated texts together. Where hashing leaves a set with too
 it emits its single shingles as well, so no link is lost.
 
 Candidates are compared on their whole sets. Texts that share a signature are first compared with
-one of them; only those still in different groups are then compared pairwise.
+one of them. Those still in different groups are then compared with each other, in tiles of a
+bounded number of texts and by short marks of their sets; only pairs that the marks don't tell
+apart become rows.
 
 Null texts and texts without words have an empty set and link with nothing. Repeated rows and equal
 texts are one node. Nodes are 64-bit hashes of the lower-cased text.
@@ -37,6 +39,8 @@ SLOTS = 1 << 16
 PACKED = 1 << 20
 #: Signatures compared in one task; the number of tasks grows with the corpus.
 PER_TASK = 1 << 22
+#: Texts of one group that a task compares with each other at once.
+TILE = 2_000
 _RANDOM = np.random.default_rng(20_240_229)
 #: A random odd value for each byte, white space 0, upper case as lower case.
 BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -167,11 +171,13 @@ def packed_signatures(commonness: np.ndarray, buckets: int):
 def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: (token, node) of the signatures that different nodes share.
 
-    All rows of a bucket must be in one partition. Only the first node of each signature is
-    remembered, so a signature that very many texts share takes no more memory than others.
+    All rows of a bucket must follow each other in one partition; one bucket is held at a time. Only
+    the first node of each signature is remembered, so a signature that very many texts share takes
+    no more memory than others.
     """
-    seen, first, told = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
-    tokens, nodes, held = [], [], 0
+    none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+    seen, first, told = none
+    tokens, nodes, held, current = [], [], 0, None
 
     def merge() -> pa.RecordBatch:
         nonlocal seen, first, told, tokens, nodes, held
@@ -190,6 +196,10 @@ def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     for batch in batches:
         for bucket, packed, owners in zip(*(batch.column(name).to_pylist() for name in ("bucket", "tokens", "nodes"))):
+            if bucket != current:
+                if held:
+                    yield merge()
+                (seen, first, told), current = none, bucket
             tokens.append(np.frombuffer(packed, np.uint32).astype(np.uint64) | np.uint64(bucket << 32))
             nodes.append(np.frombuffer(owners, np.int64))
             held += len(nodes[-1])
@@ -224,12 +234,11 @@ def text_node() -> Column:
     return F.xxhash64(ascii_lower(F.col("text")))
 
 
-def linked_pairs(pairs: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs whose sets overlap by at least 80 % of their union.
+def close_pairs(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Those pairs that the marks of their sets don't tell apart.
 
-    Such sets differ in a ninth of their summed sizes at most, so the smaller has four fifths of the larger's size. Marks rule out most other pairs.
-    The nodes that remain are written first: where they are few, Spark knows it and picks out their
-    texts without shuffling the others.
+    Sets that overlap by 80 % of their union differ in a ninth of their summed sizes at most, so the
+    smaller has four fifths of the larger's size. The marks show at most as many differences.
     """
     width = F.least(F.size("marks_a"), F.size("marks_b"))
 
@@ -239,9 +248,61 @@ def linked_pairs(pairs: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFr
 
     differing = F.aggregate(F.zip_with(folded("marks_a"), folded("marks_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, n: total + n)
-    close = stage(pairs.join(marks.toDF("a", "size_a", "marks_a"), "a").join(marks.toDF("b", "size_b", "marks_b"), "b").where(
+    return pairs.join(marks.toDF("a", "size_a", "marks_a"), "a").join(marks.toDF("b", "size_b", "marks_b"), "b").where(
         (F.least("size_a", "size_b") * 5 >= F.greatest("size_a", "size_b") * 4)
-        & (differing * 9 <= F.col("size_a") + F.col("size_b"))).select("a", "b"), "close-pairs")
+        & (differing * 9 <= F.col("size_a") + F.col("size_b"))).select("a", "b")
+
+
+def close_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: the pairs of each group that ``close_pairs`` would keep.
+
+    Rows are sorted by group and by a pair of tiles, ``low`` and ``high``. They hold the texts of
+    both tiles, which are compared with each other; of one tile, if both are the same.
+    """
+
+    def compare(rows: list[tuple], crossing: bool) -> Iterator[np.ndarray]:
+        nodes, tiles, parts, sizes = (np.array(column) for column in zip(*(row[:4] for row in rows)))
+        widths = np.array([len(row[4]) for row in rows])
+        for width in np.unique(widths):
+            # sets with twice as many marks are compared by half of them
+            near = np.flatnonzero((widths == width) | (widths == 2 * width))
+            near = near[np.argsort(widths[near], kind="stable")]
+            marks = np.array([np.bitwise_xor.reduce(np.reshape(rows[i][4], (-1, width)), axis=0) for i in near])
+            for at in range(int((widths == width).sum())):
+                one, others = near[at], near[at + 1:]
+                differing = np.bitwise_count(marks[at + 1:] ^ marks[at]).sum(axis=1, dtype=np.int64)
+                kept = (differing * 9 <= sizes[one] + sizes[others]) & (parts[one] != parts[others]) & (
+                    np.minimum(sizes[one], sizes[others]) * 5 >= np.maximum(sizes[one], sizes[others]) * 4)
+                if crossing:
+                    kept &= tiles[one] != tiles[others]
+                if kept.any():
+                    found = nodes[others[kept]]
+                    yield np.stack([np.minimum(nodes[one], found), np.maximum(nodes[one], found)])
+
+    def close(rows: list[tuple], key: tuple) -> Iterator[pa.RecordBatch]:
+        found = list(compare(rows, key[1] != key[2])) if len(rows) > 1 else []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(found, axis=1)], ["a", "b"])
+
+    key, rows = None, []
+    for batch in batches:
+        keys = zip(*(batch.column(name).to_pylist() for name in ("first", "low", "high")))
+        columns = [batch.column(name).to_pylist() for name in ("node", "tile", "component", "size")]
+        for new, *row, marks in zip(keys, *columns, batch.column("marks")):
+            if new != key:
+                yield from close(rows, key)
+                key, rows = new, []
+            rows.append((*row, marks.values.to_numpy().view(np.uint64)))
+    yield from close(rows, key)
+
+
+def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those close pairs whose sets overlap by at least 80 % of their union.
+
+    The nodes concerned are written first: where they are few, Spark knows it and picks out their
+    texts without shuffling the others.
+    """
+    close = stage(pairs, "close-pairs")
     needed = stage(close.select("a").union(close.select("b")).distinct().toDF("node"), "close-nodes")
     whole = stage(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
         set_rows, "node long, shingles array<bigint>"), "shingle-sets")
@@ -274,24 +335,30 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     by_token = Window.partitionBy("token")
     tasks = 1 + (counted.agg(F.sum("n_shingles")).first()[0] or 0) // (3 * PER_TASK)
     tokens = texts.mapInArrow(packed_signatures(commonness, 16 * tasks), "bucket long, tokens binary, nodes binary").repartition(
-        tasks, "bucket").mapInArrow(shared_signatures, "token long, node long")
+        tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(shared_signatures, "token long, node long")
     groups = stage(tokens.select(
         "token", "node", F.lag("node").over(by_token.orderBy("node")).alias("previous"),
         F.min("node").over(by_token).alias("first"), F.max("node").over(by_token).alias("last")).where(
         "first != last and (previous is null or previous != node)"), "signature-groups")
     pairs = groups.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stage(linked_pairs(pairs, marks, texts), "near-links")
+    links = stage(linked_pairs(close_pairs(pairs, marks), texts), "near-links")
     joined = connected_components(links)
 
-    # members of one signature group that are still apart
+    # members of one signature group that are still apart; signatures with the same first text have
+    # much the same members, so they are taken together
     placed = groups.join(joined.withColumnRenamed("id", "node"), "node", "left").select(
-        "token", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = placed.join(split.select("token"), "token", "left_semi")
-    rest = apart.toDF("token", "a", "part_a").join(apart.toDF("token", "b", "part_b"), "token").where(
-        "part_a < part_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(
-        pairs, ["a", "b"], "left_anti")
-    found = connected_components(links.union(linked_pairs(rest, marks, texts)))
+        "first", "node", F.coalesce("component", "node").alias("component")).distinct()
+    split = placed.groupBy("first").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.count("*") / TILE).cast("int").alias("tiles")
+    ).where("least != most").select("first", "tiles")
+    tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    apart = placed.join(split, "first").withColumn("tile", tile).join(marks, "node").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "first", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
+        "node", "tile", "component", "size", "marks")
+    keys = ["first", "low", "high"]
+    rest = apart.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(close_members, "a long, b long").distinct()
+    found = connected_components(links.union(linked_pairs(rest, texts)))
     return rows.join(found.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
 

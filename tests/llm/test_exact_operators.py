@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_near_duplicate
-from ferry.llm import repeated_spans
+from ferry.llm import near_duplicates, repeated_spans
 from ferry.llm.decontamination import find_contamination
 from ferry.llm.mixing import emit_mix, plan_mix
 from ferry.llm.near_duplicates import near_duplicate_groups
@@ -192,8 +192,6 @@ def test_shared_signatures_over_many_small_merges(monkeypatch):
     import numpy as np
     import pyarrow as pa
 
-    from ferry.llm import near_duplicates
-
     monkeypatch.setattr(near_duplicates, "PACKED", 4)
     random = np.random.default_rng(3)
     tokens, nodes = random.integers(0, 60, 200), random.integers(0, 20, 200)
@@ -204,3 +202,10 @@ def test_shared_signatures_over_many_small_merges(monkeypatch):
              for t, n in zip(out.column("token").to_pylist(), out.column("node").to_pylist())}
     rows = set(zip(tokens.tolist(), nodes.tolist()))
     assert found == {(t, n) for t, n in rows if any(u == t and m != n for u, m in rows)}
+
+
+def test_near_duplicates_in_small_tiles(docs, monkeypatch):
+    whole = {(row.doc_id, row.text): row.component for row in near_duplicate_groups(docs, ["doc_id", "text"]).collect()}
+    monkeypatch.setattr(near_duplicates, "TILE", 3)
+    tiled = {(row.doc_id, row.text): row.component for row in near_duplicate_groups(docs, ["doc_id", "text"]).collect()}
+    assert tiled == whole and len(set(whole.values())) > 5
