@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 
 from ferry.session import scratch_path, stage
 
-FILE_BYTES = 256 << 20
-RANGE_BYTES = 1 << 30
+FILE_BYTES = 64 << 20
+RANGE_BYTES = 256 << 20
 LEAST_REVISIT_BYTES = 100
 MANIFEST = "file string, temporary string, records long, bytes long"
 RECORD = "id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string"
