@@ -11,9 +11,9 @@ so they bring few unrelated texts together. Where hashing leaves a set with too
 it emits its single shingles as well, so no link is lost.
 
 Candidates are compared on their whole sets. Texts that share a signature are first compared with
-one of them. Those still in different groups are then compared with each other, in tiles of a
-bounded number of texts and by short marks of their sets; only pairs that the marks don't tell
-apart become rows.
+one of them. Those still in different groups are then compared with each other, in tiles of
+bounded size, where short marks of the sets rule out most pairs. Only links that join two groups
+become rows, so their number grows with the texts and not with the pairs.
 
 Null texts and texts without words have an empty set and link with nothing. Repeated rows and equal
 texts are one node. Nodes are 64-bit hashes of the lower-cased text.
@@ -39,8 +39,8 @@ SLOTS = 1 << 16
 PACKED = 1 << 20
 #: Signatures compared in one task; the number of tasks grows with the corpus.
 PER_TASK = 1 << 22
-#: Texts of one group that a task compares with each other at once.
-TILE = 2_000
+#: Shingles of one group whose texts a task compares with each other at once.
+TILE = 1 << 21
 _RANDOM = np.random.default_rng(20_240_229)
 #: A random odd value for each byte, white space 0, upper case as lower case.
 BYTES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -253,21 +253,31 @@ def close_pairs(pairs: DataFrame, marks: DataFrame) -> DataFrame:
         & (differing * 9 <= F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
-def close_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the pairs of each group that ``close_pairs`` would keep.
+def merging_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: links that join the components of a group, at most one for each that disappears.
 
     Rows are sorted by group and by a pair of tiles, ``low`` and ``high``. They hold the texts of
-    both tiles, which are compared with each other; of one tile, if both are the same.
+    both tiles, which are compared with each other; of one tile, if both are the same. Marks rule out
+    most pairs, and pairs that earlier links have joined already are left out.
     """
 
-    def compare(rows: list[tuple], crossing: bool) -> Iterator[np.ndarray]:
-        nodes, tiles, parts, sizes = (np.array(column) for column in zip(*(row[:4] for row in rows)))
-        widths = np.array([len(row[4]) for row in rows])
+    def compare(rows: list[tuple], crossing: bool) -> Iterator[tuple[int, int]]:
+        nodes, tiles, parts = (np.array(column) for column in zip(*(row[:3] for row in rows)))
+        sets = [row[3] for row in rows]
+        sizes, all_marks = np.array([len(s) for s in sets]), [parity_marks(s).view(np.uint64) for s in sets]
+        widths = np.array([len(marks) for marks in all_marks])
+        joined: dict[int, int] = {}
+
+        def root(part: int) -> int:
+            while part in joined:
+                part = joined[part]
+            return part
+
         for width in np.unique(widths):
             # sets with twice as many marks are compared by half of them
             near = np.flatnonzero((widths == width) | (widths == 2 * width))
             near = near[np.argsort(widths[near], kind="stable")]
-            marks = np.array([np.bitwise_xor.reduce(np.reshape(rows[i][4], (-1, width)), axis=0) for i in near])
+            marks = np.array([np.bitwise_xor.reduce(np.reshape(all_marks[i], (-1, width)), axis=0) for i in near])
             for at in range(int((widths == width).sum())):
                 one, others = near[at], near[at + 1:]
                 differing = np.bitwise_count(marks[at + 1:] ^ marks[at]).sum(axis=1, dtype=np.int64)
@@ -275,37 +285,46 @@ def close_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     np.minimum(sizes[one], sizes[others]) * 5 >= np.maximum(sizes[one], sizes[others]) * 4)
                 if crossing:
                     kept &= tiles[one] != tiles[others]
-                if kept.any():
-                    found = nodes[others[kept]]
-                    yield np.stack([np.minimum(nodes[one], found), np.maximum(nodes[one], found)])
+                for other in others[kept]:
+                    part, new = root(parts[one]), root(parts[other])
+                    if part != new:
+                        shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                        if 100 * shared >= 80 * (sizes[one] + sizes[other] - shared):
+                            joined[part] = new
+                            yield nodes[one], nodes[other]
 
     def close(rows: list[tuple], key: tuple) -> Iterator[pa.RecordBatch]:
         found = list(compare(rows, key[1] != key[2])) if len(rows) > 1 else []
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.concatenate(found, axis=1)], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["a", "b"])
 
     key, rows = None, []
     for batch in batches:
         keys = zip(*(batch.column(name).to_pylist() for name in ("first", "low", "high")))
-        columns = [batch.column(name).to_pylist() for name in ("node", "tile", "component", "size")]
-        for new, *row, marks in zip(keys, *columns, batch.column("marks")):
+        columns = [batch.column(name).to_pylist() for name in ("node", "tile", "component")]
+        for new, *row, shingles in zip(keys, *columns, batch.column("shingles")):
             if new != key:
                 yield from close(rows, key)
                 key, rows = new, []
-            rows.append((*row, marks.values.to_numpy().view(np.uint64)))
+            rows.append((*row, shingles.values.to_numpy().view(np.uint64)))
     yield from close(rows, key)
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those close pairs whose sets overlap by at least 80 % of their union.
+def shingle_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``shingles`` of each of the ``nodes``.
 
-    The nodes concerned are written first: where they are few, Spark knows it and picks out their
-    texts without shuffling the others.
+    The nodes are written first: where they are few, Spark knows it and picks out their texts
+    without shuffling the others.
     """
-    close = stage(pairs, "close-pairs")
-    needed = stage(close.select("a").union(close.select("b")).distinct().toDF("node"), "close-nodes")
-    whole = stage(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
+    needed = stage(nodes.distinct(), "close-nodes")
+    return stage(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
         set_rows, "node long, shingles array<bigint>"), "shingle-sets")
+
+
+def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those close pairs whose sets overlap by at least 80 % of their union."""
+    close = stage(pairs, "close-pairs")
+    whole = shingle_sets(close.select("a").union(close.select("b")).toDF("node"), texts)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     sizes = F.size("set_a") + F.size("set_b")
     return close.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").select(
@@ -347,18 +366,18 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     # members of one signature group that are still apart; signatures with the same first text have
     # much the same members, so they are taken together
     placed = groups.join(joined.withColumnRenamed("id", "node"), "node", "left").select(
-        "first", "node", F.coalesce("component", "node").alias("component")).distinct()
+        "first", "node", F.coalesce("component", "node").alias("component")).distinct().join(marks.select("node", "size"), "node")
     split = placed.groupBy("first").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.count("*") / TILE).cast("int").alias("tiles")
+        F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.sum("size") / TILE).cast("int").alias("tiles")
     ).where("least != most").select("first", "tiles")
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    apart = placed.join(split, "first").withColumn("tile", tile).join(marks, "node").withColumn(
+    apart = stage(placed.join(split, "first").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")), "apart-texts")
+    tiled = apart.join(shingle_sets(apart.select("node"), texts), "node").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
         "first", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
-        "node", "tile", "component", "size", "marks")
+        "node", "tile", "component", "shingles")
     keys = ["first", "low", "high"]
-    rest = apart.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(close_members, "a long, b long").distinct()
-    found = connected_components(links.union(linked_pairs(rest, texts)))
+    merging = tiled.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merging_links, "a long, b long")
+    found = connected_components(links.union(merging))
     return rows.join(found.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
 

@@ -206,6 +206,6 @@ def test_shared_signatures_over_many_small_merges(monkeypatch):
 
 def test_near_duplicates_in_small_tiles(docs, monkeypatch):
     whole = {(row.doc_id, row.text): row.component for row in near_duplicate_groups(docs, ["doc_id", "text"]).collect()}
-    monkeypatch.setattr(near_duplicates, "TILE", 3)
+    monkeypatch.setattr(near_duplicates, "TILE", 400)
     tiled = {(row.doc_id, row.text): row.component for row in near_duplicate_groups(docs, ["doc_id", "text"]).collect()}
     assert tiled == whole and len(set(whole.values())) > 5
