@@ -11,7 +11,6 @@ language that comes first by name. An existing ``lang_pred`` or ``score`` column
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,10 +21,14 @@ from ferry.llm.text import bucket_of, documents
 from ferry.session import stage
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BLOCK = 2_000
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numerals such as ½ and Ⅷ are none."""
+    return any(map(str.isalpha, text))
+
+
 def sample_texts(docs: DataFrame, per_language: int, most_chars: int) -> dict[str, str]:
     """Sample text of each language: at most ``per_language`` different texts, chosen by hash.
 
@@ -72,7 +75,7 @@ def choose_language(samples: dict[str, str], level: int, least_margin: float):
         names, sizes = list(samples), compressed_sizes(samples, level)
 
         def choose(text: str | None) -> tuple[str, float]:
-            if not names or text is None or not LETTER.search(text):
+            if not names or text is None or not has_letter(text):
                 return UNDETERMINED, 0.0
             found = sizes(text)
             best = min(range(len(found)), key=found.__getitem__)

@@ -28,7 +28,8 @@ CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 #: Byte-level tokenizers never merge across a lone space between two visible characters: the
 #: space opens the next piece. Texts are cut there, and each distinct piece is encoded once.
 PIECE_BREAK = re.compile(r"(?<=\S) (?=\S)")
-MOST_PIECES = 400_000
+#: How much text the remembered pieces may hold; texts without spaces are single, long pieces.
+MOST_CHARACTERS = 4_000_000
 
 
 def cut_is_safe(tokenizer) -> bool:
@@ -45,6 +46,7 @@ def cut_is_safe(tokenizer) -> bool:
 def piece_counter(tokenizer):
     """A function from a list of texts to their token counts, remembering pieces it has seen."""
     known: dict[str, int] = {}
+    held = 0
 
     def learn(pieces: set[str]) -> None:
         new = list(pieces)
@@ -54,12 +56,14 @@ def piece_counter(tokenizer):
                 known[piece] = len(coded)
 
     def count(text: str) -> int:
+        nonlocal held
         first, *rest = PIECE_BREAK.split(text)
         pieces = [first, *[" " + piece for piece in rest]]
         if missing := set(pieces).difference(known):
-            if len(known) > MOST_PIECES:
+            if held > MOST_CHARACTERS:
                 known.clear()
-                missing = set(pieces)
+                held, missing = 0, set(pieces)
+            held += sum(map(len, missing))
             learn(missing)
         return sum(map(known.__getitem__, pieces))
 

@@ -6,7 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from ferry.llm.language import language_report, sample_texts
+from ferry.llm.language import has_letter, language_report, sample_texts
 from ferry.llm.quality_model import quality_report, tree_rules
 from ferry.llm.tokens import count_tokens, stored_counts
 from ferry.llm.toxicity import fit_toxicity, kernel, score_texts, toxicity_report, training_texts
@@ -80,3 +80,22 @@ def test_held_out_accuracy(spark, data_dir):
     for report, label, least in ((quality_report, "quality", 0.93), (toxicity_report, "toxic", 0.9)):
         scored = report(spark, folder).where("held_out").join(labels, "doc_id")
         assert scored.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least, label
+
+
+def test_numerals_are_no_letters():
+    assert not has_letter("½ ² 5 Ⅷ _ €") and has_letter("5 é")
+
+
+def test_token_counts_after_forgetting_pieces(monkeypatch):
+    import os
+
+    from tokenizers import Tokenizer
+
+    from ferry.llm import tokens
+
+    monkeypatch.setattr(tokens, "MOST_CHARACTERS", 30)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    count = tokens.piece_counter(tokenizer)
+    # made-up texts, one without spaces
+    for text in ["one two  three", "x" * 500, "one two", "", "one four\nfive", "x" * 500] * 2:
+        assert count(text) == len(tokenizer.encode(text, add_special_tokens=False))
