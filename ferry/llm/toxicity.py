@@ -40,6 +40,8 @@ LOOKALIKES = str.maketrans("013457@$", "oieastas")
 SPACED_OUT = re.compile(r"(?<!\S)\w(?: \w){3,}(?!\S)")
 INNER_MARKS = re.compile(r"[\W_]+")
 KNOWN_WORDS = 300_000
+#: The share of toxic words from which on a text counts as full of them.
+FULL_SHARE = 0.02
 WORDS_AT_ONCE = 20_000
 
 
@@ -114,12 +116,17 @@ class ToxicityModel:
 
 
 def document_features(scores: np.ndarray) -> list[float]:
-    """What the calibration sees of a text: its worst words and their number."""
+    """What the calibration sees of a text: its worst words, their number and their share.
+
+    A long clean text meets a few words that look toxic by chance, so their share tells it from a
+    long toxic one. Above ``FULL_SHARE`` a text is no more toxic for having fewer other words.
+    """
     if not len(scores):
-        return [1.0, -2.0, -2.0, 0.0, 0.0]
+        return [1.0, -2.0, -2.0, 0.0, 0.0, 0.0]
     top = np.sort(scores)[::-1]
-    return [1.0, max(top[0], -2.0), max(top[min(1, len(top) - 1)], -2.0),
-            float(np.log1p((scores > 0).sum())), float(np.log1p(len(scores))) / 10]
+    toxic = int((scores > 0).sum())
+    return [1.0, max(top[0], -2.0), max(top[min(1, len(top) - 1)], -2.0), float(np.log1p(toxic)),
+            float(np.log1p(len(scores))) / 10, min(toxic / len(scores) / FULL_SHARE, 1.0)]
 
 
 def fit_logistic(points: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -163,7 +170,7 @@ def fit_toxicity(texts: list[str], labels: list[int], landmarks: int = 300, roun
     marked = sorted((w for w, n in toxic.items() if n >= max(2, 0.004 * n_toxic) and lift[w] > 12),
                     key=lambda w: (-toxic[w], w))
     if not marked or not clean:
-        return ToxicityModel(np.zeros(TABLE), -1.0, np.array([-1.0, 0, 0, 0, 0]))
+        return ToxicityModel(np.zeros(TABLE), -1.0, np.array([-1.0, 0, 0, 0, 0, 0]))
     rng = np.random.default_rng(seed)
     ordinary = sorted(clean)
     drawn = [ordinary[i] for i in rng.permutation(len(ordinary))[:10_000]]
@@ -185,12 +192,16 @@ def fit_toxicity(texts: list[str], labels: list[int], landmarks: int = 300, roun
         points = np.hstack([kernel(words, spanning) @ whiten, np.ones((len(words), 1))])
         machine = fit_svm(points, sign, cost)
         table = np.bincount(slot, weight * (whiten @ machine[:-1])[who], TABLE)
-        model = ToxicityModel(table, float(machine[-1]), np.zeros(5))
+        model = ToxicityModel(table, float(machine[-1]), np.zeros(6))
         # clean words that still look toxic join the negatives
         worst = sorted(zip(-model.word_scores(ordinary), ordinary))[:2_000]
         negative = list(dict.fromkeys(negative + [w for s, w in worst if s < 0.5]))
     points = np.array([document_features(model.word_scores(bag)) for bag in bags])
     model.calibration = fit_logistic(points, signs)
+    # labels that a text gives no ground for would blur the scores of all others
+    chance = 1 / (1 + np.exp(-np.clip(points @ model.calibration, -30, 30)))
+    plausible = np.abs(chance - signs) < 0.95
+    model.calibration = fit_logistic(points[plausible], signs[plausible])
     return model
 
 
@@ -227,15 +238,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keys: list[str]) -> Da
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, most: int, most_chars: int) -> tuple[list, list]:
-    """A sample of labelled texts chosen by hash: ``most`` different ones, none over ``most_chars``.
+    """A sample of labelled texts chosen by hash: ``most`` different ones.
 
+    Of a text over ``most_chars``, a stretch of that length from a place given by its hash is taken.
     Copies count as one text with the label that most of them have; ties are toxic.
     """
-    hashed = docs.where(F.length("text") <= most_chars).withColumn("place", F.xxhash64("text"))
+    hashed = docs.where("text is not null").withColumn("place", F.xxhash64("text"))
     # only hashes are grouped and sorted; the chosen ones are few, and their texts are looked up
     chosen = stage(hashed.select("doc_id", "place").join(labels, "doc_id").groupBy("place").agg(
         (F.avg(F.col("toxic").cast("int")) >= 0.5).cast("int").alias("toxic")).orderBy("place").limit(most), "training-hashes")
-    rows = hashed.select("place", "text").join(chosen, "place").groupBy("place").agg(
+    start = F.pmod("place", F.greatest(F.length("text") - most_chars, F.lit(0)) + 1).cast("int") + 1
+    stretch = F.substring("text", start, F.lit(most_chars))
+    rows = hashed.select("place", stretch.alias("text")).join(chosen, "place").groupBy("place").agg(
         F.min("text").alias("text"), F.min("toxic").alias("toxic")).orderBy("place").collect()
     return [row.text for row in rows], [row.toxic for row in rows]
 

@@ -47,6 +47,15 @@ def test_disguised_insults_score_high():
     assert min(scores[:3]) > 0.7 and max(scores[3:]) < 0.3
 
 
+def test_long_texts_train_in_stretches(spark):
+    # made-up texts, all longer than a stretch
+    rows = [(n, f"{n} long invented text " * 50) for n in range(6)]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in rows], "doc_id int, toxic int")
+    found, marks = training_texts(spark.createDataFrame(rows, "doc_id int, text string"), labels, 10, 100)
+    assert sorted(marks) == [0, 0, 0, 1, 1, 1] and {len(text) for text in found} == {100}
+    assert all(any(text in whole for _, whole in rows) for text in found)
+
+
 def test_copies_fill_no_training_sample(spark):
     # made-up texts; the copied one comes first by hash
     texts = [f"invented text number {n}" for n in range(30)]
