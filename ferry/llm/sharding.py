@@ -68,8 +68,10 @@ def shard_corpus(docs: DataFrame, shards: int, seed: int = 17, bucket_bytes: int
     records = docs.drop("bucket", "part", "slot", "shard")
     total = records.agg(F.sum(record_size(F.col("text")))).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
+    # maps have no hash
+    hashed = [F.col(f"`{f.name}`") for f in records.schema if "map<" not in f.dataType.simpleString()]
     scattered = records.withColumn(
-        "bucket", F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in records.columns]),
+        "bucket", F.pmod(F.xxhash64(F.lit(seed), *hashed),
                          F.lit(buckets)).cast("int")).repartitionById(buckets, F.col("bucket"))
     schema = StructType([*scattered.schema, StructField("slot", LongType()), StructField("part", IntegerType())])
     path = scratch_path(spark, "shuffled-buckets")
