@@ -72,3 +72,21 @@ def approx_distinct_words(lines: DataFrame, value_col: str = "value", rsd: float
     """HyperLogLog++ estimate of the number of distinct tokens (relative error ``rsd``)."""
     return (tokens(lines, value_col)
             .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")))
+
+
+def typical_words(lines: DataFrame, n: int = 10, file_col: str = "file_name", value_col: str = "value") -> DataFrame:
+    """The ``n`` words that set each file apart: frequent in it and rare among the files.
+
+    A word's ``score`` is its count in the file times the logarithm of all files over the files that
+    hold it, so words of every file are left out. Scores that differ by rounding only tie; ties go to
+    the smaller word. Files are counted first, as one number. Spark keeps the ``n`` best of each task
+    before the shuffle by file, so a file with very many words costs one task no more than others.
+    """
+    files = lines.select(file_col).distinct().count()
+    counts = tokens(lines, value_col, keep=[file_col], folded=True).groupBy(file_col, "word").agg(F.count("*").alias("count"))
+    scored = counts.withColumn("__files", F.count("*").over(Window.partitionBy("word"))).where(F.col("__files") < files).withColumn(
+        "score", F.col("count") * F.log(F.lit(float(files)) / F.col("__files")))
+    # equal up to rounding: logarithms that agree in ten decimals
+    order = Window.partitionBy(file_col).orderBy(F.round(F.log("score"), 10).desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        file_col, "rank", "word", "count", "score")

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferry.endpoints import collection_files
+from ferry.functions.objectid import wrap_object_id
 from ferry.operators import collection as coll
+from ferry.operators import merging
 from ferry.operators.common import VEHICLE_FIELDS
+from ferry.operators.repeats import COUNT, count_repeats, give_back_repeats
 from ferry.plans import jobs
-from ferry.plans.tables import FLAT_DOC_SCHEMA, docs, flat_docs
-from ferry.session import scratch_path
+from ferry.plans.tables import FLAT_DOC_SCHEMA, docs, flat_docs, key_rows
+from ferry.session import scratch_path, stage
+from ferry.sinks.collection import write_collection
+from ferry.sinks.files import csv_write
 from ferry.sources.collection import read_collection
 from ferry.sources.files import LOSSLESS_CSV_READ, csv_scan
 
@@ -111,6 +116,23 @@ def vehicle_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return connected_ids(edges.select("id"), edges)
 
 
+def merge_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The collection with one document for each vehicle held under several ids.
+
+    The merged collection is stored, and the key lists are written with the ids that remain.
+    """
+    out = scratch_path(spark, "merge-documents")
+    flat = flat_docs(spark, folder)
+    groups = stage(merging.one_vehicle_groups(flat), "one-vehicle-groups")
+    gone = stage(merging.merged_ids(flat, groups), "merged-ids")
+    merged = stage(merging.merged_documents(flat, groups, gone), "merged-documents")
+    write_collection(merged.select(wrap_object_id("oid").alias("_id"), *VEHICLE_FIELDS), collection_files(f"{out}/collection"))
+    counted = stage(merging.repointed_keys(count_repeats(key_rows(spark, folder)), gone), "repointed-keys")
+    csv_write(give_back_repeats(counted), f"{out}/key-lists")
+    listed = counted.groupBy(F.col("_id").alias("oid")).agg(F.sum(COUNT).alias("listed"))
+    return merged.join(listed, "oid", "left").withColumn("listed", F.coalesce("listed", F.lit(0)))
+
+
 # Reference SQL (DuckDB, over the tables registered as views).
 DOCUMENTS_PER_MAKE_SQL = "SELECT make, count(*) AS count FROM car_docs GROUP BY make"
 

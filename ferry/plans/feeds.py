@@ -9,6 +9,7 @@ from ferry.endpoints import collection_files, topic_files
 from ferry.operators import records, validation
 from ferry.operators.common import RECORD_COLUMNS
 from ferry.operators.sqlview import query_table
+from ferry.operators.trust import feed_claims, settle_claims
 from ferry.plans import jobs
 from ferry.plans.sqltext import record_json_sql
 from ferry.plans.tables import flat_docs, feed_rows
@@ -123,6 +124,13 @@ def agreement_per_make(spark: SparkSession, folder: str) -> DataFrame:
     return query_feeds(spark, folder, AGREEMENT_PER_MAKE)
 
 
+def settle_feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The value to believe where feed files contradict each other; each file's final trust is written too."""
+    settled, trust = settle_claims(feed_claims(feed_rows(spark, folder)))
+    csv_write(trust, scratch_path(spark, "feed-file-trust"))
+    return settled
+
+
 # Reference SQL (DuckDB, over the tables registered as views).
 _REC = "_id, licensePlate, make, model, year"
 

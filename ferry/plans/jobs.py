@@ -19,6 +19,7 @@ from ferry.functions.jsonenc import record_json, row_json
 from ferry.functions.objectid import new_object_id, wrap_object_id
 from ferry.operators import reconcile, records
 from ferry.operators.common import RECORD_COLUMNS, VEHICLE_FIELDS, id_text, q
+from ferry.operators.repeats import COUNT, count_repeats, give_back_repeats
 from ferry.session import stage
 from ferry.sinks.collection import replace_collection, upsert_by_key, write_collection
 from ferry.sinks.files import csv_write
@@ -54,6 +55,34 @@ def reconcile_missing_keys(spark: SparkSession, keys, docs, topic: Endpoint, mis
     return routed
 
 
+def resume_reconciliation(keys: DataFrame, docs: DataFrame, sent: DataFrame, topic: Endpoint, missing_path: str,
+                          key_col: str = "_id") -> DataFrame:
+    """Finish an interrupted ``reconcile_missing_keys``: publish only what its topic still lacks.
+
+    ``sent`` holds the messages found in the topic, parsed. A message counts for a document if all its fields
+    are the document's. The missing keys are written anew, in place of the broken run's folder. Returns the
+    listed documents with ``listed``, ``published`` and ``to_publish``; a second run publishes nothing.
+    """
+    listed = count_repeats(keys.select(q(key_col).alias("key_id")))
+    found = docs.select(id_text(docs).alias("oid"), *VEHICLE_FIELDS, record_json(*[q(c) for c in RECORD_COLUMNS]).alias("value"))
+    looked_up = stage(listed.join(found, reconcile.same_id(docs, F.col("key_id"), "oid"), "left"), "listed-documents")
+    missing = looked_up.where("oid is null").select(F.col("key_id").alias(key_col), COUNT)
+    csv_write(give_back_repeats(missing), missing_path, mode="overwrite")
+
+    fields = ["oid", *VEHICLE_FIELDS]
+    due = looked_up.where("oid is not null").groupBy(*fields, "value").agg(F.sum(COUNT).alias("listed"))
+    known = sent.where("status = 'ok'").groupBy(*fields).agg(F.count("*").alias("published"))
+    same = due["oid"] == known["oid"]
+    for name in VEHICLE_FIELDS:
+        same = same & due[name].eqNullSafe(known[name])
+    published = F.coalesce("published", F.lit(0))
+    state = stage(due.join(known, same, "left").select(
+        due["oid"], "listed", published.alias("published"),
+        F.greatest(F.col("listed") - published, F.lit(0)).alias("to_publish"), "value"), "publishing-state")
+    publish(give_back_repeats(state.where("to_publish > 0").select("value", F.col("to_publish").alias(COUNT))), topic)
+    return state.drop("value")
+
+
 def reconcile_unlisted_records(spark: SparkSession, keys, docs, topic: Endpoint, errors: Endpoint,
                                key_col: str = "_id") -> DataFrame:
     """Compare the collection with the key lists by ObjectId.

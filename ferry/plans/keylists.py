@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ferry.endpoints import collection_files, topic_files
 from ferry.operators import reconcile, validation
+from ferry.operators.messages import parse_messages
 from ferry.plans import jobs
 from ferry.plans.sqltext import doc_json_sql
-from ferry.plans.tables import docs, key_rows
+from ferry.plans.tables import docs, key_rows, topic_messages
 from ferry.session import scratch_path, stage
 from ferry.sinks.files import csv_write
 from ferry.sources.files import LOSSLESS_CSV_READ, csv_scan
@@ -88,6 +89,14 @@ def copy_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_scan(spark, out, schema="_id string", **LOSSLESS_CSV_READ)
 
 
+def resume_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What an interrupted run still has to publish of the listed documents, published by this one."""
+    out = scratch_path(spark, "resume-reconciliation")
+    sent = parse_messages(topic_messages(spark, folder).where("topic = 'vehicle.matches'")).drop("__doc")
+    return jobs.resume_reconciliation(key_rows(spark, folder), docs(spark, folder), sent,
+                                      topic_files(f"{out}/topic"), f"{out}/missing")
+
+
 # Reference SQL (DuckDB, over the tables registered as views).
 KEYS_WITH_DOCUMENT_FIELDS_SQL = """
 SELECT k._id AS key_id, k.list_file, d._id.oid AS oid, d.licensePlate, d.make, d.model, d.year

@@ -49,6 +49,11 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.approx_distinct_words(text_lines(spark, folder))
 
 
+def typical_words_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each text file apart from the others, to see what it is about."""
+    return words.typical_words(text_lines(spark, folder))
+
+
 # Reference SQL (DuckDB, over the tables registered as views).
 TOKEN_COUNTS_SQL = """
 SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word
@@ -83,3 +88,17 @@ SELECT lower(word) AS word, count(*) AS count
 FROM (SELECT unnest(regexp_split_to_array(value, '[ \t\n\r\x0B\f]+')) AS word FROM text_lines)
 WHERE word <> '' GROUP BY 1
 """
+
+TEN_TYPICAL_WORDS_SQL = r"""
+WITH counts AS (
+  SELECT file_name, lower(word) AS word, count(*) AS count
+  FROM (SELECT file_name, unnest(regexp_split_to_array(value, '[ \t\n\r\x0B\f]+')) AS word FROM text_lines)
+  WHERE word <> '' GROUP BY ALL),
+scores AS (
+  SELECT *, count * ln((SELECT count(DISTINCT file_name) FROM text_lines) / files) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM counts)
+  WHERE files < (SELECT count(DISTINCT file_name) FROM text_lines))
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(ln(score), 10) DESC, word) AS INTEGER) AS rank,
+       word, count, score
+FROM scores QUALIFY rank <= 10
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ferry.endpoints import Endpoint, collection_files, topic_files
 from ferry.functions.objectid import wrap_object_id
 from ferry.operators import collection as coll
-from ferry.operators import messages
+from ferry.operators import history, messages
 from ferry.operators.common import VEHICLE_FIELDS
 from ferry.plans.tables import consumer_log, docs, flat_docs, topic_messages, transfer_messages
 from ferry.session import scratch_path, stage
@@ -153,6 +153,22 @@ def producer_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return messages.schema_breaks(consumer_log(spark, folder), messages.parse_messages(topic_messages(spark, folder)))
 
 
+def record_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed messages that may change the collection."""
+    parsed = messages.parse_messages(topic_messages(spark, folder)).drop("__doc")
+    return messages.upsert_candidates(parsed).where("candidate")
+
+
+def collection_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each vehicle record with its span of time, to show the collection as of any day."""
+    return history.record_versions(record_changes(spark, folder), flat_docs(spark, folder))
+
+
+def consumer_copy_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicles that a consumer's copy now holds wrongly, and whether it skipped or misordered messages."""
+    return history.stale_copies(record_changes(spark, folder), consumer_log(spark, folder))
+
+
 # Reference SQL (DuckDB, over the tables registered as views; timestamps in UTC).
 NEWEST_PER_KEY_SQL = """
 SELECT topic, decode(key) AS key_text, "partition", "offset", "timestamp", value FROM (

@@ -52,6 +52,7 @@ CASES = [
     (text.top_words, text.TOP_TWENTY_TOKENS_SQL),
     (text.line_stats_per_file, text.LINE_STATS_SQL),
     (text.word_count_folded, text.FOLDED_WORD_COUNTS_SQL),
+    (text.typical_words_per_file, text.TEN_TYPICAL_WORDS_SQL),
 ]
 
 
