@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ferry.functions.jsonenc import record_json
 from ferry.functions.numbers import SIGNED_DIGITS
 from ferry.functions.objectid import KEY_TRIM_PATTERN
-from ferry.operators.common import VEHICLE_FIELDS, id_text
+from ferry.operators.common import VEHICLE_FIELDS, id_text, q
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 RECORD_FIELDS = ["_id"] + VEHICLE_FIELDS
@@ -52,8 +52,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     or a text of sign and digits within 32 bits. Also keeps the parsed VARIANT as
     ``__doc`` for callers that inspect the payload shape; drop it before writing.
 
-    The VARIANT is parsed once per message and each type probe is computed once,
-    in its own projection, before the fields are read from it.
+    The VARIANT is parsed once per message. It leaves the parser through a generator of
+    one row, because a filter on ``status`` or ``oid`` would otherwise move below the
+    parsing and repeat it for every mention of the two columns.
     """
     value = F.col("value")
     valid = F.is_valid_utf8(value)
@@ -69,7 +70,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
               .when(~valid, "bad_utf8")
               .when(F.col("__oid").isNull(), "bad_json")
               .otherwise("ok"))
-    df = df.withColumn("status", status)
+    df = df.select(*[q(c) for c in messages.columns], "key_text",
+                   F.inline(F.array(F.struct("__doc", "__oid", "__yk", status.alias("status")))))
     ok = F.col("status") == "ok"
     year_text = F.try_variant_get(v, "$.year", "string")
     year = (F.when(F.col("__yk").isin(*INTEGER_TYPES), F.try_variant_get(v, "$.year", "int"))

@@ -106,10 +106,14 @@ def topic_to_collection(spark: SparkSession, topic: Endpoint, docs: DataFrame, c
     start_collection(docs, collection)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(F.col("key_text").alias("oid"), "m.deleted", *[f"m.{c}" for c in VEHICLE_FIELDS])
-        stored = latest_snapshot(batch.sparkSession, collection.path, batch_id, collection.format)
-        merged = messages.apply_changes(flat_documents(stored), changes)
-        replace_collection(merged.select(wrap_object_id("oid").alias("_id"), *VEHICLE_FIELDS), collection, batch_id)
+        # the changes are read twice, and must not be taken from the state twice
+        changes = batch.select(F.col("key_text").alias("oid"), "m.deleted", *[f"m.{c}" for c in VEHICLE_FIELDS]).persist()
+        try:
+            stored = latest_snapshot(batch.sparkSession, collection.path, batch_id, collection.format)
+            merged = messages.apply_changes(flat_documents(stored), changes)
+            replace_collection(merged.select(wrap_object_id("oid").alias("_id"), *VEHICLE_FIELDS), collection, batch_id)
+        finally:
+            changes.unpersist()
 
     upsert_q = (winners.writeStream.outputMode("update").foreachBatch(upsert)
                 .option("checkpointLocation", f"{checkpoint}/changes").trigger(**_trigger(trigger)).start())

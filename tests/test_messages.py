@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators import messages
 from ferry.plans import topic
+from ferry.plans.tables import topic_messages
 from ferry.sources.topic import TOPIC_SCHEMA
 from tests.reference_parse import parse
 
@@ -172,3 +173,11 @@ def test_payloads_with_trailing_text_and_nested_fields(spark):
     assert [r.status for r in rows] == ["ok", "ok", "bad_json", "bad_json", "bad_json", "ok", "ok"]
     assert (rows[5].make, rows[5].model) == ('{"z":1,"a":2}', "[1.0]")
     assert (rows[6].make, rows[6].model) == (None, "7")
+
+
+def test_filters_on_parsed_messages_do_not_repeat_the_parsing(spark, data_dir, capsys):
+    parsed = messages.parse_messages(topic_messages(spark, f"{data_dir}/odd"))
+    for filtered in (parsed.where("status = 'ok'"), messages.upsert_candidates(parsed).where("candidate")):
+        capsys.readouterr()
+        filtered.explain("simple")
+        assert capsys.readouterr().out.count("parseJson") == 1
