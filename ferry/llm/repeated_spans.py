@@ -6,9 +6,10 @@ or another one. Matches never cross texts.
 Sorting or merging all suffixes would pass over every byte up to 200 times. Equal strings are found
 by refinement instead. Every 200-byte string is filed under its anchor, the smallest hash among the
 100-byte strings in it; equal strings have the same anchor at the same place. Anchors that occur
-once rule out all their strings. Only the surroundings of repeated anchors are brought together, and
-their 200-byte strings compared. Where very many texts share an anchor, its surroundings stay apart:
-their strings are counted by hash, and no task has to hold them all.
+once rule out all their strings. The piece of a text around an anchor holds all strings filed there.
+Pieces that occur twice are repeated whole, which their hashes tell. Only where an anchor has other
+pieces as well, one of each is brought together, and their 200-byte strings compared. An anchor with
+very many different pieces has their strings counted by hash, and no task has to hold them all.
 
 Null texts are empty, and texts under 200 bytes lose nothing. Of a text that occurs several times,
 every copy is removed whole. The first occurrence of a passage goes as well as the later ones.
@@ -29,7 +30,7 @@ from ferry.session import stage
 SPAN = 200
 ANCHOR = 100
 CHUNK_ROWS = 4_000
-#: Anchors with more places than this have their strings counted instead of brought together.
+#: Anchors with more different pieces than this have their strings counted instead of brought together.
 CROWD = 2_000
 #: Rows of one frequent string are dealt over so many keys.
 SALTS = 256
@@ -45,7 +46,8 @@ class StringHashes:
     def __init__(self) -> None:
         self.powers = self.inverses = np.ones(1, dtype=np.uint64)
 
-    def __call__(self, data: np.ndarray, length: int) -> np.ndarray:
+    def between(self, data: np.ndarray, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        """The hashes of the stretches that lie between some places."""
         if len(self.powers) <= len(data):
             steps = np.full(2 * len(data), BASE, dtype=np.uint64)
             back = np.full(2 * len(data), pow(BASE, -1, 1 << 64), dtype=np.uint64)
@@ -53,10 +55,13 @@ class StringHashes:
             self.powers, self.inverses = np.cumprod(steps, dtype=np.uint64), np.cumprod(back, dtype=np.uint64)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTES[data] * self.powers[:len(data)], out=sums[1:])
-        found = (sums[length:] - sums[:-length]) * self.inverses[:len(data) - length + 1]
+        found = (sums[end] - sums[start]) * self.inverses[start]
         found ^= found >> np.uint64(32)
         return found * np.uint64(0xD6E8FEB86659FD93)
 
+    def __call__(self, data: np.ndarray, length: int) -> np.ndarray:
+        return self.between(data, slice(0, len(data) - length + 1), slice(length, None))
+
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` neighbouring values."""
@@ -81,39 +86,53 @@ def anchor_runs(hashes: StringHashes, data: np.ndarray) -> tuple[np.ndarray, np.
     return grams[(LOW - (least[first] & LOW)).astype(np.int64)].view(np.int64), first, last
 
 
+def text_pieces(hashes: StringHashes, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of a text, and for each the hash, start and end of the piece around it."""
+    anchor, first, last = anchor_runs(hashes, data)
+    return anchor, hashes.between(data, first, last + SPAN).view(np.int64), first, last + SPAN
+
+
 def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: each anchor of a (node, body), and how many times the text has it."""
+    """For ``mapInArrow``: each different piece of a (node, body), its anchor, and how many times the text has it."""
     hashes = StringHashes()
     for batch in batches:
-        found = [np.unique(anchor_runs(hashes, np.frombuffer(body.as_buffer(), dtype=np.uint8))[0], return_counts=True)
-                 for body in batch.column("body")]
+        found = []
+        for body in batch.column("body"):
+            anchor, code, _, _ = text_pieces(hashes, np.frombuffer(body.as_buffer(), dtype=np.uint8))
+            code, at, times = np.unique(code, return_index=True, return_counts=True)
+            found.append((anchor[at], code, times))
         if found:
             nodes = np.repeat(batch.column("node").to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([f[0] for f in found])), pa.array(nodes),
-                 pa.array(np.concatenate([f[1] for f in found]))], ["anchor", "node", "times"])
+            anchors, codes, times = (pa.array(np.concatenate(column)) for column in zip(*found))
+            yield pa.RecordBatch.from_arrays([anchors, codes, pa.array(nodes), times], ["anchor", "code", "node", "times"])
 
 
 def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the bytes that hold all strings filed under each repeated anchor.
+    """For ``mapInArrow``: the stretches of each text that its repeated pieces cover, and the pieces to compare.
 
-    Bytes that a text has several times are given once, with all their places.
+    Stretches have no ``piece``. Pieces to compare come with their bytes, and tell whether they are
+    ``repeated`` whole and whether their anchor is ``crowded``.
     """
     hashes = StringHashes()
     for batch in batches:
         rows = []
-        for node, body, repeated in zip(*[batch.column(c) for c in ("node", "body", "anchors")]):
-            data, places = body.as_py(), {}
-            anchor, first, last = anchor_runs(hashes, np.frombuffer(data, dtype=np.uint8))
-            use = np.isin(anchor, repeated.values.to_numpy())
-            for a, start, end in zip(anchor[use].tolist(), first[use].tolist(), last[use].tolist()):
-                places.setdefault((a, data[start:end + SPAN]), []).append(start)
-            rows += [(a, node.as_py(), starts, piece) for (a, piece), starts in places.items()]
+        for node, body, *lists in zip(*[batch.column(c) for c in ("node", "body", "repeated", "compared", "crowded")]):
+            data, node = body.as_py(), node.as_py()
+            anchor, code, start, end = text_pieces(hashes, np.frombuffer(data, dtype=np.uint8))
+            repeated, compared, crowded = (np.isin(code, codes.values.to_numpy()) for codes in lists)
+            whole = np.flatnonzero(repeated)
+            gaps = np.flatnonzero(np.diff(whole) != 1)
+            if len(whole):
+                rows += [(None, node, a, b, True, False, None) for a, b in zip(
+                    start[whole[np.append(0, gaps + 1)]].tolist(), end[whole[np.append(gaps, len(whole) - 1)]].tolist())]
+            sent = np.flatnonzero(compared | crowded)
+            sent = sent[np.unique(code[sent], return_index=True)[1]]
+            rows += [(a, node, b, e, r, c, data[b:e]) for a, b, e, r, c in zip(
+                *[column[sent].tolist() for column in (anchor, start, end, repeated, crowded)])]
         for at in range(0, len(rows), 20_000):
-            anchors, nodes, starts, pieces = zip(*rows[at:at + 20_000])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), pa.array(nodes, pa.int64()), pa.array(starts, pa.list_(pa.int32())),
-                 pa.array(pieces, pa.binary())], ["anchor", "node", "places", "piece"])
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+                zip(*rows[at:at + 20_000]), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.bool_(), pa.binary()))],
+                ["anchor", "node", "start", "end", "repeated", "crowded", "piece"])
 
 
 def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,35 +141,28 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def repeated_runs(hashes: StringHashes, table: pa.Table) -> pa.RecordBatch:
-    """The stretches of the texts whose 200-byte strings occur twice among the pieces."""
-    coded = table.column("piece").combine_chunks().dictionary_encode()
-    code, pieces = coded.indices.to_numpy(), coded.dictionary
-    places = table.column("places").combine_chunks()
-    uses = places.value_lengths().to_numpy()
-    sizes = np.diff(np.frombuffer(pieces.buffers()[1], dtype=np.int32)[pieces.offset:pieces.offset + len(pieces) + 1])
-
-    # strings of pieces that occur once are compared; all strings of other pieces are repeated
+def piece_hashes(hashes: StringHashes, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every 200-byte string in some pieces, with its piece and its place there."""
+    sizes = np.array([len(p) for p in pieces])
     piece, at = spread(sizes - SPAN + 1)
-    found = hashes(np.frombuffer(b"".join(pieces.to_pylist()), dtype=np.uint8), SPAN)
-    found = found[at + (np.cumsum(sizes) - sizes)[piece]]
+    return hashes(np.frombuffer(b"".join(pieces), dtype=np.uint8), SPAN)[at + (np.cumsum(sizes) - sizes)[piece]], piece, at
+
+
+def repeated_runs(hashes: StringHashes, table: pa.Table) -> pa.RecordBatch:
+    """The stretches of pieces not repeated whole whose 200-byte strings occur twice among all the pieces."""
+    found, piece, at = piece_hashes(hashes, table.column("piece").to_pylist())
     order = np.argsort(found, kind="stable")
     equal = found[order[1:]] == found[order[:-1]]
-    twice = np.bincount(code, uses, len(pieces))[piece] > 1
+    twice = np.zeros(len(found), dtype=bool)
     twice[order[1:][equal]] = twice[order[:-1][equal]] = True
+    twice &= ~table.column("repeated").to_numpy()[piece]
     piece, at = piece[twice], at[twice]
     begin = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1)])[:len(piece)])
     end = np.append(begin[1:], len(piece))[:len(begin)] - 1
-
-    # every place of a piece gets the piece's stretches
-    stretches = np.bincount(piece[begin], minlength=len(pieces))
-    row, _ = spread(uses)
-    use, nth = spread(stretches[code[row]])
-    chosen = (np.cumsum(stretches) - stretches)[code[row[use]]] + nth
-    start = places.flatten().to_numpy()[use]
+    node, start = (table.column(c).to_numpy()[piece[begin]] for c in ("node", "start"))
     return pa.RecordBatch.from_arrays(
-        [pa.array(table.column("node").to_numpy()[row[use]]), pa.array((start + at[begin][chosen]).astype(np.int32)),
-         pa.array((start + at[end][chosen] + SPAN).astype(np.int32))], ["node", "start", "end"])
+        [pa.array(node), pa.array((start + at[begin]).astype(np.int32)), pa.array((start + at[end] + SPAN).astype(np.int32))],
+        ["node", "start", "end"])
 
 
 def compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,19 +183,16 @@ def compare_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def piece_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: the hash and place of every 200-byte string in some pieces."""
+    """For ``mapInArrow``: the hash and place of every 200-byte string in some pieces; those of repeated pieces have two uses."""
     hashes = StringHashes()
     for batch in batches:
         if not batch.num_rows:
             continue
-        pieces = batch.column("piece").to_pylist()
-        sizes = np.array([len(p) for p in pieces])
-        piece, at = spread(sizes - SPAN + 1)
-        found = hashes(np.frombuffer(b"".join(pieces), dtype=np.uint8), SPAN)[at + (np.cumsum(sizes) - sizes)[piece]]
-        node, place, uses = (batch.column(c).to_numpy() for c in ("node", "place", "uses"))
+        found, piece, at = piece_hashes(hashes, batch.column("piece").to_pylist())
+        node, start, repeated = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("node", "start", "repeated"))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array(node[piece]), pa.array((place[piece] + at).astype(np.int32)),
-             pa.array(uses[piece])], ["string", "node", "place", "uses"])
+            [pa.array(found.view(np.int64)), pa.array(node[piece]), pa.array((start[piece] + at).astype(np.int32)),
+             pa.array(1 + repeated[piece].astype(np.int64))], ["string", "node", "place", "uses"])
 
 
 def joined_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,21 +225,10 @@ def used_twice(rows: DataFrame, key: str) -> DataFrame:
 
 
 def crowded_spans(pieces: DataFrame) -> DataFrame:
-    """The repeated stretches among pieces too many to be brought together, as (node, start, end).
-
-    Pieces that occur twice are repeated whole. Each different piece then gives its strings once,
-    weighed by its uses, and those of the pieces that occur once are looked up among them.
-    """
-    pieces = stage(pieces.select("node", "places", "piece", F.xxhash64("piece").alias("code"),
-                                 F.size("places").cast("long").alias("uses")), "crowded-pieces")
-    whole = used_twice(pieces.select("node", "places", "code", "uses", F.octet_length("piece").alias("size")), "code").select(
-        "node", F.explode("places").alias("start"), "size").select("node", "start", (F.col("start") + F.col("size")).alias("end"))
-    different = stage(pieces.groupBy("code").agg(
-        F.sum("uses").alias("uses"), F.first(F.struct("node", F.col("places")[0].alias("place"), "piece")).alias("one")).select(
-        "one.*", "uses"), "different-pieces")
-    strings = different.mapInArrow(piece_strings, "string long, node long, place int, uses long")
+    """The repeated stretches among different pieces too many to be brought together, as (node, start, end)."""
+    strings = pieces.mapInArrow(piece_strings, "string long, node long, place int, uses long")
     lone = used_twice(strings, "string").where("uses = 1").groupBy("node").agg(F.collect_list("place").alias("places"))
-    return whole.union(lone.mapInArrow(joined_places, "node long, start int, end int"))
+    return lone.mapInArrow(joined_places, "node long, start int, end int")
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,24 +256,28 @@ def remove_repeated_spans(docs: DataFrame, keys: list[str]) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     bodies = docs.select(*keys, F.xxhash64(body).alias("node"), body.alias("body"))
     texts = bodies.select("node", "body").where(F.octet_length("body") >= SPAN)
-    by_anchor = Window.partitionBy("anchor")
-    repeated = texts.mapInArrow(anchor_rows, "anchor long, node long, times long").select(
-        "anchor", "node", F.lag("node").over(by_anchor.orderBy("node")).alias("previous"),
-        F.min("node").over(by_anchor).alias("low"), F.max("node").over(by_anchor).alias("high"),
-        (F.max("times").over(by_anchor) > 1).alias("twice"),
-        (F.sum("times").over(by_anchor) > CROWD).alias("crowded")).where("(low != high or twice) and (previous is null or previous != node)")
-    spots = stage(repeated.groupBy("node", "crowded").agg(F.collect_list("anchor").alias("anchors")), "repeated-anchors")
-
-    def pieces(spots: DataFrame) -> DataFrame:
-        return texts.join(spots.select("node"), "node", "left_semi").dropDuplicates(["node"]).join(spots, "node").mapInArrow(
-            surroundings, "anchor long, node long, places array<int>, piece binary")
-
-    compared = pieces(spots.where("not crowded").drop("crowded")).repartition("anchor").sortWithinPartitions(
-        "anchor").mapInArrow(compare_pieces, "node long, start int, end int")
-    # written by itself, so that Spark knows how few texts it names
-    crowded = stage(spots.where("crowded").drop("crowded"), "crowded-anchors")
+    by_anchor, by_piece = Window.partitionBy("anchor"), Window.partitionBy("anchor", "code")
+    # copies of a text have the same node, and count once
+    used = texts.mapInArrow(anchor_rows, "anchor long, code long, node long, times long").repartition("anchor").select(
+        "anchor", "code", "node", F.lag("node").over(by_piece.orderBy("node")).alias("previous"),
+        ((F.min("node").over(by_piece) != F.max("node").over(by_piece)) | (F.max("times").over(by_piece) > 1)).alias("repeated")).where(
+        "previous is null or previous != node")
+    different = F.count_if(F.col("previous").isNull()).over(by_anchor)
+    # the first text with a piece gives it for comparison, if its anchor has others and not all are repeated
+    given = F.col("previous").isNull() & (different > 1) & (F.count_if(~F.col("repeated")).over(by_anchor) > 0)
+    marked = used.select("code", "node", "repeated", given.alias("given"), (different > CROWD).alias("crowded")).where("repeated or given")
+    spots = stage(marked.groupBy("node").agg(*[F.collect_list(F.when(F.expr(which), F.col("code"))).alias(name) for name, which in (
+        ("repeated", "repeated"), ("compared", "given and not crowded"), ("crowded", "given and crowded"))]), "repeated-anchors")
+    found = stage(texts.join(spots.select("node"), "node", "left_semi").dropDuplicates(["node"]).join(spots, "node").mapInArrow(
+        surroundings, "anchor long, node long, start int, end int, repeated boolean, crowded boolean, piece binary"), "repeated-pieces")
+
+    pieces = found.where("piece is not null")
+    compared = found.where("piece is null").select("node", "start", "end").union(
+        pieces.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+            compare_pieces, "node long, start int, end int"))
+    crowded = pieces.where("crowded")
     if not crowded.isEmpty():
-        compared = compared.union(crowded_spans(pieces(crowded)))
+        compared = compared.union(crowded_spans(crowded))
     spans = stage(compared.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     copies = bodies.groupBy("node").agg(F.count("*").alias("copies"))
     marks = copies.join(spans, "node", "left").where("copies > 1 or spans is not null")

@@ -105,6 +105,20 @@ def test_a_passage_in_many_texts_is_not_gathered(docs, monkeypatch):
     test_repeated_spans_match_a_plain_search(docs)
 
 
+def test_a_piece_of_many_texts_is_compared_once(docs, monkeypatch):
+    compare = repeated_spans.compare_pieces
+
+    def different_pieces(batches):
+        seen = Counter()
+        for batch in batches:
+            seen.update(batch.column("piece").to_pylist())
+            assert max(seen.values(), default=0) <= 1
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeated_spans, "compare_pieces", different_pieces)
+    test_repeated_spans_match_a_plain_search(docs)
+
+
 def test_contamination_covers_short_and_long_items(spark, docs):
     texts = [row.text for row in docs.orderBy("doc_id").collect()]
     long_text = next(t for t in texts if t and len(t.split()) > 100)
