@@ -38,7 +38,7 @@ def with_other_columns_aside(apply: Callable) -> Callable:
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         others = [name for name in docs.columns if name not in READ]
         aside = [F.struct(*[F.col(f"`{name}`") for name in others]).alias("__others")] if others else []
-        found = apply(spark, docs.select(*READ, *aside), sf_dir)
+        found = apply(spark, docs.select(*[name for name in READ if name in docs.columns], *aside), sf_dir)
         added = [name for name in found.columns if name not in (*READ, "__others")]
         return found.select(*[F.col(name) if name in READ else F.col("__others").getField(name).alias(name)
                               for name in docs.columns if name not in added], *added)
