@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
@@ -169,11 +169,12 @@ def packed_signatures(commonness: np.ndarray, buckets: int):
 
 
 def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: (token, node) of the signatures that different nodes share.
+    """For ``mapInArrow``: (token, node, first) of the signatures that different nodes share.
 
     All rows of a bucket must follow each other in one partition; one bucket is held at a time. Only
     the first node of each signature is remembered, so a signature that very many texts share takes
-    no more memory than others.
+    no more memory than others. It is the smallest node of those merged first, so that signatures
+    with the same texts mostly have the same one, and it stands beside every node of the signature.
     """
     none = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
     seen, first, told = none
@@ -186,13 +187,16 @@ def shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         order = np.argsort(token, kind="stable")  # what was seen before stays first
         token, node = token[order], node[order]
         starts = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-        other = node != np.repeat(node[starts], np.diff(np.append(starts, len(token))))
         known = np.append(told, np.zeros(len(token) - old, bool))[order][starts]
+        seen, first = token[starts], np.where(order[starts] < old, node[starts], np.minimum.reduceat(node, starts))
+        firsts = np.repeat(first, np.diff(np.append(starts, len(token))))
+        other = node != firsts
         shared = np.logical_or.reduceat(other, starts)
-        other[starts[shared & ~known]] = True
-        seen, first, told = token[starts], node[starts], known | shared
+        new, told = shared & ~known, known | shared
         tokens, nodes, held = [], [], 0
-        return pa.RecordBatch.from_arrays([pa.array(token[other].view(np.int64)), pa.array(node[other])], ["token", "node"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.append(token[other], seen[new]).view(np.int64)), pa.array(np.append(node[other], first[new])),
+             pa.array(np.append(firsts[other], first[new]))], ["token", "node", "first"])
 
     for batch in batches:
         for bucket, packed, owners in zip(*(batch.column(name).to_pylist() for name in ("bucket", "tokens", "nodes"))):
@@ -296,16 +300,20 @@ def close_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from close(rows, key)
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def linked_pairs(pairs: DataFrame, docs: DataFrame, spellings: DataFrame) -> DataFrame:
     """Those close pairs whose sets overlap by at least 80 % of their union.
 
-    The nodes concerned are written first: where they are few, Spark knows it and picks out their
-    texts without shuffling the others.
+    ``spellings`` has each ``node`` with the hashes of its texts as they are written. One text of each
+    node concerned is picked by that hash, so only the picked ones are lower-cased again. The hashes
+    are written first: where they are few, Spark knows it and doesn't shuffle the other texts.
     """
     close = stage(pairs, "close-pairs")
-    needed = stage(close.select("a").union(close.select("b")).distinct().toDF("node"), "close-nodes")
-    whole = stage(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]).mapInArrow(
-        set_rows, "node long, shingles array<bigint>"), "shingle-sets")
+    nodes = close.select("a").union(close.select("b")).distinct().toDF("node")
+    needed = stage(spellings.join(nodes, "node").groupBy("node").agg(F.min("spelling").alias("spelling")).select("spelling"),
+                   "close-texts")
+    picked = docs.select("text").join(needed, F.xxhash64("text") == F.col("spelling"), "left_semi")
+    whole = stage(picked.select(text_node().alias("node"), F.col("text").cast("binary").alias("body")).dropDuplicates(
+        ["node"]).mapInArrow(set_rows, "node long, shingles array<bigint>"), "shingle-sets")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     sizes = F.size("set_a") + F.size("set_b")
     return close.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").select(
@@ -319,7 +327,8 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     Rows with an equal ``component`` are linked, directly or through others. Rows without words
     have none.
     """
-    bodies = docs.select(*keys, text_node().alias("node"), F.col("text").cast("binary").alias("body"))
+    bodies = docs.select(*keys, text_node().alias("node"), F.xxhash64("text").alias("spelling"),
+                         F.col("text").cast("binary").alias("body"))
     # the last row of a task lists slots only, so every other column may be null
     schema = StructType([StructField(f.name, f.dataType) for f in bodies.drop("body").schema]).add(
         "n_shingles", "long").add("marks", ArrayType(LongType())).add("common", ArrayType(IntegerType()))
@@ -327,27 +336,25 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
     commonness = np.zeros(SLOTS, dtype=np.int64)
     for slot, parts in counted.select(F.explode("common").alias("slot")).groupBy("slot").count().collect():
         commonness[slot] = parts
-    rows = counted.where("common is null").drop("common", "marks")
+    rows = counted.where("common is null").drop("common", "marks", "spelling")
+    spellings = counted.where("n_shingles > 0").select("node", "spelling")
     marks = counted.where("n_shingles > 0").select("node", F.col("n_shingles").alias("size"), "marks").dropDuplicates(["node"])
 
     # texts that share a signature; most signatures belong to one text and go no further
     texts = bodies.where("body is not null").select("node", "body")
-    by_token = Window.partitionBy("token")
     tasks = 1 + (counted.agg(F.sum("n_shingles")).first()[0] or 0) // (3 * PER_TASK)
     tokens = texts.mapInArrow(packed_signatures(commonness, 16 * tasks), "bucket long, tokens binary, nodes binary").repartition(
-        tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(shared_signatures, "token long, node long")
-    groups = stage(tokens.select(
-        "token", "node", F.lag("node").over(by_token.orderBy("node")).alias("previous"),
-        F.min("node").over(by_token).alias("first"), F.max("node").over(by_token).alias("last")).where(
-        "first != last and (previous is null or previous != node)"), "signature-groups")
-    pairs = groups.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = stage(linked_pairs(close_pairs(pairs, marks), texts), "near-links")
+        tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(shared_signatures, "token long, node long, first long")
+    # texts mostly share many signatures or none, so there are far fewer pairs than signatures
+    groups = stage(tokens.select("first", "node").distinct(), "signature-groups")
+    pairs = groups.where("first != node").select(F.col("first").alias("a"), F.col("node").alias("b"))
+    links = stage(linked_pairs(close_pairs(pairs, marks), docs, spellings), "near-links")
     joined = connected_components(links)
 
     # members of one signature group that are still apart; signatures with the same first text have
     # much the same members, so they are taken together
     placed = groups.join(joined.withColumnRenamed("id", "node"), "node", "left").select(
-        "first", "node", F.coalesce("component", "node").alias("component")).distinct()
+        "first", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("first").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.count("*") / TILE).cast("int").alias("tiles")
     ).where("least != most").select("first", "tiles")
@@ -358,7 +365,7 @@ def near_duplicate_groups(docs: DataFrame, keys: list[str]) -> DataFrame:
         "node", "tile", "component", "size", "marks")
     keys = ["first", "low", "high"]
     rest = apart.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(close_members, "a long, b long").distinct()
-    found = connected_components(links.union(linked_pairs(rest, texts)))
+    found = connected_components(links.union(linked_pairs(rest, docs, spellings)))
     return rows.join(found.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
 

@@ -15,6 +15,7 @@ from ferry.llm.near_duplicates import near_duplicate_groups
 from ferry.llm.quality_rules import judge_quality
 from ferry.llm.repeated_spans import remove_repeated_spans
 from ferry.llm.sharding import shard_corpus
+from ferry.session import stage
 
 SCHEMA = "doc_id long, text string, source string, node string, slot string, copies string, size string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -218,6 +219,45 @@ def test_shared_signatures_over_many_small_merges(monkeypatch):
     assert found == {(t, n) for t, n in rows if any(u == t and m != n for u, m in rows)}
 
 
+def test_shared_signatures_name_one_text_of_each(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    monkeypatch.setattr(near_duplicates, "PACKED", 4)
+    tokens, nodes = [5, 5, 6, 6, 7, 7, 5, 6, 5], [30, 20, 20, 30, 9, 9, 10, 40, 20]
+    batches = [pa.RecordBatch.from_arrays(
+        [pa.array([0]), pa.array([np.uint32(tokens[i:i + 4]).tobytes()]), pa.array([np.int64(nodes[i:i + 4]).tobytes()])],
+        ["bucket", "tokens", "nodes"]) for i in (0, 4, 8)]
+    found = {(row["token"], row["node"], row["first"]) for out in near_duplicates.shared_signatures(iter(batches))
+             for row in out.to_pylist()}
+    assert found == {(5, 20, 20), (5, 30, 20), (5, 10, 20), (6, 20, 20), (6, 30, 20), (6, 40, 20)}
+
+
+def test_texts_that_share_many_signatures_are_one_row(docs, monkeypatch):
+    written = {}
+
+    def keep(df, label):
+        written[label] = stage(df, label)
+        return written[label]
+
+    monkeypatch.setattr(near_duplicates, "stage", keep)
+    near_duplicate_groups(docs, ["doc_id"])
+    groups = [(row["first"], row["node"]) for row in written["signature-groups"].collect()]
+    assert len(groups) == len(set(groups)) > 20
+
+
+def test_near_duplicates_in_any_spelling(spark):
+    """Null and empty texts, equal rows and texts that differ in case only."""
+    words = [f"word{n}" for n in range(60)]
+    text, near = " ".join(words), " ".join(words[:-2] + ["other", "end"])
+    rows = [(1, text.upper()), (2, text), (2, text), (3, near), (4, near.title()), (None, text), (5, None), (6, " "), (7, "alone")]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), ["doc_id"]).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    groups = {row.doc_id: row.component for row in found}
+    assert len({groups[n] for n in (1, 2, 3, 4, None)}) == 1 and groups[5] is None and groups[6] is None
+    assert groups[7] not in (None, groups[1])
+
+
 def test_near_duplicates_in_small_tiles(docs, monkeypatch):
     whole = {(row.doc_id, row.text): row.component for row in near_duplicate_groups(docs, ["doc_id", "text"]).collect()}
     monkeypatch.setattr(near_duplicates, "TILE", 3)
