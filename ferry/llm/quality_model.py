op3_quality_classifier: count characters in what is left of a text

Symptom: Nearly all time of the quality classifier went into computing text statistics.
Evidence: Over 0.10 GB that stage took 45 of the run's JVM CPU seconds; five statistics each copied the whole text character by character, and the longest word was found by building and sorting padded strings.
Fix: Characters that no rate counts are removed once, each rate counts in the rest, and word lengths are computed once as numbers.
Effect: at 0.6 GB of input CPU 869 -> 619 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.73 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 8 -> 8 MB; at 6 GB of input CPU 4096 -> 2197 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 40.14 -> 40.14 GB, longest task 88 -> 46 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 0.6 GB of input CPU 528 -> 584 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 6 -> 6 MB.

@@ -22,35 +22,48 @@ from ferry.session import stage
 
 STATISTICS = ["log_words", "word_length", "symbol_rate", "digit_rate", "upper_rate", "stop_rate",
               "distinct_rate", "line_words", "dup_line_rate", "mark_word_rate", "longest_word"]
+SYMBOLS, DIGITS, CAPITALS, STOPS = "#*$%&|<>{}[]=\\^~_", "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ".,;:!?"
+#: Each character is named: a range in the class makes the search several times slower.
+UNCOUNTED = f"[^{re.escape(SYMBOLS + DIGITS + CAPITALS + STOPS)}]+"
 CONDITION = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
 Rule = tuple[tuple[int, str, float], ...]
 
 
 def add_statistics(docs: DataFrame) -> DataFrame:
-    """Add the statistics that rules may test, each computed from the whole text."""
+    """Add the statistics that rules may test, each computed from the whole text.
+
+    Most characters are in no rate, so they are removed once and each rate counts in what is left.
+    """
     body = F.coalesce(F.col("text"), F.lit(""))
     length = F.greatest(F.length(body), F.lit(1))
+    split = docs.withColumns({
+        "__words": split_words(F.col("text")), "__lines": F.split(body, "\n"), "__counted": F.regexp_replace(body, UNCOUNTED, ""),
+        # replacing nothing still decodes: bytes that are no UTF-8 become replacement characters
+        "__decoded": F.regexp_replace(body, "^", "")}).withColumn("__lengths", F.transform("__words", F.length))
+    words = F.greatest(F.size("__words"), F.lit(1))
+    solid = F.col("__decoded")
+    for space in " \n\t\r":
+        solid = F.replace(solid, F.lit(space))
 
     def rate(characters: str) -> Column:
-        return (F.length(body) - F.length(F.translate(body, characters, ""))) / length
+        found = F.length("__counted") - F.length(F.translate("__counted", characters, ""))
+        return (F.length(body) - F.length("__decoded") + found) / length
 
-    split = docs.withColumns({"__words": split_words(F.col("text")), "__lines": F.split(body, "\n")})
-    words = F.greatest(F.size("__words"), F.lit(1))
     return split.withColumns({
         "log_words": F.log1p(F.size("__words").cast("double")),
-        "word_length": F.length(F.translate(body, " \n\t\r", "")) / words,
-        "symbol_rate": rate("#*$%&|<>{}[]=\\^~_"),
-        "digit_rate": rate("0123456789"),
-        "upper_rate": rate("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-        "stop_rate": rate(".,;:!?"),
+        "word_length": F.length(solid) / words,
+        "symbol_rate": rate(SYMBOLS),
+        "digit_rate": rate(DIGITS),
+        "upper_rate": rate(CAPITALS),
+        "stop_rate": rate(STOPS),
         # repetition within a stretch of 100 words does not depend on the text's length
         "distinct_rate": F.size(F.array_distinct("__words")) / F.pow(words.cast("double"), 0.9),
         "line_words": words / F.size("__lines"),
         "dup_line_rate": 1 - F.size(F.array_distinct("__lines")) / F.size("__lines"),
-        "mark_word_rate": F.size(F.filter("__words", lambda w: F.length(w) == 1)) / words,
-        "longest_word": F.length(F.array_max(F.transform("__words", lambda w: F.lpad(F.lit(""), F.length(w), "x")))),
-    }).fillna(0, ["longest_word"]).drop("__words", "__lines")
+        "mark_word_rate": F.size(F.filter("__lengths", lambda n: n == 1)) / words,
+        "longest_word": F.array_max("__lengths"),
+    }).fillna(0, ["longest_word"]).drop("__words", "__lines", "__counted", "__decoded", "__lengths")
 
 
 def tree_rules(description: str) -> set[Rule]:

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ferry.llm.language import has_letter, language_report, sample_texts
-from ferry.llm.quality_model import quality_report, tree_rules
+from ferry.llm.quality_model import add_statistics, quality_report, tree_rules
 from ferry.llm.tokens import count_tokens, stored_counts
 from ferry.llm.toxicity import fit_toxicity, kernel, score_texts, toxicity_report, training_texts
 
@@ -75,6 +75,31 @@ def test_language_samples_are_different_texts_and_not_only_openings(spark):
     assert len(set(re.findall(r"body \d+", sample))) > 10
 
 
+def test_statistics_count_every_character(spark):
+    # made-up texts; the last ones hold bytes that are no UTF-8, a cut-off character among them
+    texts = [None, b"", b" \n\t\r\x0b", "É1 B2. [x]\\\n\nAé, ^_^ - ñandú".encode(), b"A-Z a-z 0-9", b"A-Z a-z 0-9", b"ok \xff\xfe. NO", b"7 \xe2\x82"]
+    rows = [(k // 2, None if text is None else bytearray(text)) for k, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, raw binary").withColumn("text", F.col("raw").cast("string"))
+    classes = {"symbol_rate": "#*$%&|<>{}[]=\\^~_", "digit_rate": "0123456789", "upper_rate": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "stop_rate": ".,;:!?"}
+    found = add_statistics(table).withColumn("length", F.length(F.coalesce("text", F.lit("")))).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        text = (row.raw or b"").decode(errors="replace")
+        words = [word for word in re.split(r"[\x20\x09-\x0D]+", text) if word]
+        for name, characters in classes.items():
+            others = sum(c not in characters for c in text)
+            assert row[name] == (row.length - others) / max(row.length, 1)
+        assert row.word_length == sum(c not in " \n\t\r" for c in text) / max(len(words), 1)
+        assert row.longest_word == max(map(len, words), default=0)
+        assert row.mark_word_rate == sum(len(word) == 1 for word in words) / max(len(words), 1)
+
+
+def test_rates_are_counted_in_what_is_left_of_a_text(spark):
+    plan = add_statistics(spark.createDataFrame([(1, "a text")], "doc_id long, text string"))._jdf.queryExecution().optimizedPlan()
+    counted = re.findall(r"translate\((\w+)", plan.toString())
+    assert counted and set(counted) == {"__counted"}
+
+
 def test_tree_rules_are_paths():
     tree = ("Tree\n  If (feature 0 <= 1.5)\n   Predict: 0.0\n  Else (feature 0 > 1.5)\n   If (feature 2 <= 3.0)\n"
             "    Predict: 1.0\n   Else (feature 2 > 3.0)\n    Predict: 0.0\n")
